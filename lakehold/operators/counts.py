@@ -14,12 +14,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ONE = F.lit(1)
+
 
 
 def row_count(df: DataFrame, alias: str = "row_cnt") -> DataFrame:
     """One row holding the number of rows of ``df`` (0 for an empty input)."""
-    return df.agg(F.count(ONE).alias(alias))
+    return df.agg(F.count(F.lit(1)).alias(alias))
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_col: str = "duplication_cnt") -> DataFrame:
@@ -27,7 +27,7 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_col: str = "duplica
 
     Null keys form one group like any value.
     """
-    counts = df.groupBy(*keys).agg(F.count(ONE).alias(count_col))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
     return counts.where(F.col(count_col) > 1)
 
 
@@ -44,9 +44,9 @@ def conflicting_versions(df: DataFrame, key: str) -> DataFrame:
     left out.
     """
     keyed = df.where(F.col(key).isNotNull())
-    distinct_rows = keyed.groupBy(*keyed.columns).agg(F.count(ONE).alias("_copies"))
+    distinct_rows = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = distinct_rows.groupBy(key).agg(
-        F.count(ONE).alias("versions"), F.sum("_copies").cast("long").alias("row_cnt")
+        F.count(F.lit(1)).alias("versions"), F.sum("_copies").cast("long").alias("row_cnt")
     )
     return per_key.where(F.col("versions") >= 2)
 
@@ -59,7 +59,7 @@ def null_counts(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFr
     parts = []
     for table_name, (df, columns) in tables.items():
         agg = df.agg(
-            F.count(ONE).alias("row_cnt"),
+            F.count(F.lit(1)).alias("row_cnt"),
             *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(columns)],
         )
         entries = F.array(
@@ -76,7 +76,7 @@ def null_counts(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFr
 
 def partition_row_counts(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
     """Rows per partition value; nulls form one group."""
-    return df.groupBy(*partition_cols).agg(F.count(ONE).alias("row_cnt"))
+    return df.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("row_cnt"))
 
 
 def reconcile_by(source: DataFrame, output: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -104,8 +104,8 @@ def reconcile_counts(source: DataFrame, outputs: Mapping[str, DataFrame], label:
 
     The source is counted once, as a scalar subquery.
     """
-    source_cnt = source.agg(F.count(ONE)).scalar()
-    rows = [out.agg(F.count(ONE).alias("partition_cnt")).select(F.lit(name).alias(label), "partition_cnt")
+    source_cnt = source.agg(F.count(F.lit(1))).scalar()
+    rows = [out.agg(F.count(F.lit(1)).alias("partition_cnt")).select(F.lit(name).alias(label), "partition_cnt")
             for name, out in outputs.items()]
     counts = rows[0]
     for r in rows[1:]:
@@ -123,14 +123,14 @@ def audit_counts(source: DataFrame, output: DataFrame, keys: Sequence[str]) -> D
     the sum of the per-key counts. Equal counts can hide one lost and one
     doubled row, so ``passed`` needs both checks.
     """
-    per_key = output.groupBy(*keys).agg(F.count(ONE).alias("_n"))
+    per_key = output.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     out_side = per_key.agg(
         F.lit(0).cast("long").alias("source_cnt"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("partition_cnt"),
         F.count_if(F.col("_n") > 1).cast("long").alias("duplicate_key_cnt"),
     )
     src_side = source.agg(
-        F.count(ONE).cast("long").alias("source_cnt"),
+        F.count(F.lit(1)).cast("long").alias("source_cnt"),
         F.lit(0).cast("long").alias("partition_cnt"),
         F.lit(0).cast("long").alias("duplicate_key_cnt"),
     )

@@ -190,3 +190,116 @@ def daily_customers_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_folder(spark, "daily-customers")
     table = f"customers_{uuid.uuid4().hex[:12]}"
     return customers_run(spark, source, f"{run}/customers", table, f"{run}/reports")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the audits above.
+
+RAW_TABLE_ROWS_SQL = """
+SELECT 'transactions' AS table_name, CAST(count(*) AS BIGINT) AS row_cnt FROM transactions
+UNION ALL SELECT 'customers', count(*) FROM customers
+UNION ALL SELECT 'articles', count(*) FROM articles
+UNION ALL SELECT 'image_files', count(*) FROM image_files
+UNION ALL SELECT 'prediction_log', count(*) FROM prediction_log
+UNION ALL SELECT 'object_listing', count(*) FROM object_listing
+UNION ALL SELECT 'dag_runs', count(*) FROM dag_runs
+"""
+
+DUPLICATE_PAYMENT_NUMBERS_SQL = """
+SELECT paymentnumber, CAST(count(*) AS BIGINT) AS duplication_cnt
+FROM transactions GROUP BY paymentnumber HAVING count(*) > 1
+"""
+
+REPEATED_TRANSACTION_ROWS_SQL = """
+SELECT paymentnumber, t_dat, customer_id, article_id, price, sales_channel_id, received_at,
+    CAST(count(*) AS BIGINT) AS copies
+FROM transactions GROUP BY ALL HAVING count(*) > 1
+"""
+
+CUSTOMER_VERSIONS_SQL = """
+WITH versions AS (
+    SELECT customer_id, FN, Active, club_member_status, fashion_news_frequency, postal_code, age, count(*) AS n
+    FROM customers WHERE customer_id IS NOT NULL GROUP BY ALL)
+SELECT customer_id, CAST(count(*) AS BIGINT) AS versions, CAST(sum(n) AS BIGINT) AS row_cnt
+FROM versions GROUP BY customer_id HAVING count(*) >= 2
+"""
+
+NULL_KEYS_SQL = """
+SELECT 'articles' AS table_name, 'article_id' AS column_name,
+    CAST(count(*) FILTER (WHERE article_id IS NULL) AS BIGINT) AS null_cnt, CAST(count(*) AS BIGINT) AS row_cnt
+FROM articles
+UNION ALL SELECT 'customers', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL), count(*) FROM customers
+UNION ALL SELECT 'transactions', 'paymentnumber', count(*) FILTER (WHERE paymentnumber IS NULL), count(*) FROM transactions
+UNION ALL SELECT 'transactions', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL), count(*) FROM transactions
+UNION ALL SELECT 'transactions', 'article_id', count(*) FILTER (WHERE article_id IS NULL), count(*) FROM transactions
+"""
+
+FIRST_20_TRANSACTIONS_SQL = """
+SELECT * FROM transactions
+ORDER BY paymentnumber NULLS FIRST, received_at NULLS FIRST, t_dat NULLS FIRST, customer_id NULLS FIRST,
+    article_id NULLS FIRST, price NULLS FIRST, sales_channel_id NULLS FIRST
+LIMIT 20
+"""
+
+REPEATED_PRODUCT_NAMES_REPORT_SQL = """
+WITH dups AS (SELECT prod_name, count(*) AS n FROM articles GROUP BY prod_name HAVING count(*) > 1)
+SELECT 'article' || chr(10) || '[' || coalesce(
+    (SELECT string_agg(CAST(json_object('prod_name', prod_name, 'duplication_cnt', n) AS VARCHAR), ','
+        ORDER BY prod_name NULLS FIRST) FROM dups), '') || ']' AS report
+"""
+
+DUPLICATE_CUSTOMER_IDS_SQL = """
+SELECT customer_id, CAST(count(*) AS BIGINT) AS duplication_cnt
+FROM customers GROUP BY customer_id HAVING count(*) > 1
+"""
+
+
+def audit_verdict_sql(table: str, key: str) -> str:
+    """Reference SQL of the verdict of loading ``table`` once, audited on ``key``."""
+    return f"""
+WITH per_key AS (SELECT {key}, count(*) AS n FROM {table} GROUP BY {key})
+SELECT CAST((SELECT count(*) FROM {table}) AS BIGINT) AS source_cnt,
+    CAST(coalesce(sum(n), 0) AS BIGINT) AS partition_cnt,
+    CAST(coalesce(sum(n), 0) - (SELECT count(*) FROM {table}) AS BIGINT) AS diff,
+    coalesce(sum(n), 0) = (SELECT count(*) FROM {table}) AS matches,
+    CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS duplicate_key_cnt,
+    coalesce(sum(n), 0) = (SELECT count(*) FROM {table}) AND count(*) FILTER (WHERE n > 1) = 0 AS passed
+FROM per_key
+"""
+
+
+CUSTOMERS_AUDIT_SQL = audit_verdict_sql("customers", "customer_id")
+ARTICLES_AUDIT_SQL = audit_verdict_sql("articles", "article_id")
+TRANSACTIONS_AUDIT_SQL = audit_verdict_sql("transactions", "paymentnumber")
+
+ALL_AUDITS_SQL = (
+    f"SELECT 'articles' AS table_name, * FROM ({ARTICLES_AUDIT_SQL}) "
+    f"UNION ALL SELECT 'customers', * FROM ({CUSTOMERS_AUDIT_SQL}) "
+    f"UNION ALL SELECT 'transactions', * FROM ({TRANSACTIONS_AUDIT_SQL})"
+)
+
+
+def _report_sql(table: str, label: str, key: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, 'partition_cnt' AS "check",
+    '{label}' || chr(10) || '[' || CAST(json_object('partition_cnt', count(*)) AS VARCHAR) || ']' AS report
+FROM {table}
+UNION ALL
+SELECT '{table}', 'source_cnt',
+    '{label}' || chr(10) || '[' || CAST(json_object('source_cnt', count(*)) AS VARCHAR) || ']'
+FROM {table}
+UNION ALL
+SELECT '{table}', 'duplicates', '{label}' || chr(10) || '[' || coalesce(
+    (SELECT string_agg(CAST(json_object('{key}', {key}, 'duplication_cnt', n) AS VARCHAR), ','
+        ORDER BY {key} NULLS FIRST)
+     FROM (SELECT {key}, count(*) AS n FROM {table} GROUP BY {key} HAVING count(*) > 1)), '') || ']'
+"""
+
+
+AUDIT_REPORTS_SQL = " UNION ALL ".join(
+    f"({_report_sql(t, label, key)})"
+    for t, label, key in (
+        ("articles", "article", "article_id"),
+        ("customers", "customer", "customer_id"),
+        ("transactions", "transaction", "paymentnumber"),
+    )
+)

@@ -62,3 +62,21 @@ def register_customers_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         "rows_after",
         partitions.scalar().alias("partitions"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the catalog jobs above.
+
+CUSTOMERS_TABLE_COLUMNS_SQL = """
+SELECT CAST(position AS INTEGER) AS position, col_name, data_type, is_partition FROM (VALUES
+    (1, 'customer_id', 'string', false), (2, 'FN', 'double', false), (3, 'Active', 'double', false),
+    (4, 'club_member_status', 'string', false), (5, 'fashion_news_frequency', 'string', false),
+    (6, 'postal_code', 'string', false), (7, 'age', 'int', true)) AS t(position, col_name, data_type, is_partition)
+"""
+
+ROWS_PER_AGE_SQL = "SELECT age, CAST(count(*) AS BIGINT) AS row_cnt FROM customers GROUP BY age"
+
+CUSTOMERS_TABLE_REGISTRATION_SQL = """
+SELECT CAST(0 AS BIGINT) AS rows_before, CAST(count(*) AS BIGINT) AS rows_after,
+    CAST(count(DISTINCT age) + max(CASE WHEN age IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS partitions
+FROM customers
+"""

@@ -215,3 +215,48 @@ def date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """paymentnumber, t_dat and the year and month it names."""
     tx = read_table_file(spark, tables_dir, "transactions").select("paymentnumber", "t_dat")
     return with_year_month(tx)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the loads above.
+
+# Sales date of transactions: trimmed 'YYYY-MM-DD' naming a real day, optional 'T'/space and time.
+DATED_TRANSACTIONS_CTE = r"""dated AS (
+    SELECT *,
+        try_strptime(regexp_extract(trim(t_dat), '^(\d{4}-\d{2}-\d{2})([T ].*)?$', 1), '%Y-%m-%d') AS sale_day
+    FROM transactions),
+with_parts AS (
+    SELECT paymentnumber, t_dat, customer_id, article_id, price, sales_channel_id, received_at,
+        CAST(year(sale_day) AS INTEGER) AS year, CAST(month(sale_day) AS INTEGER) AS month
+    FROM dated)"""
+
+TRANSACTIONS_WITH_MONTH_SQL = f"WITH {DATED_TRANSACTIONS_CTE} SELECT * FROM with_parts"
+
+ROWS_PER_MONTH_SQL = (
+    f"WITH {DATED_TRANSACTIONS_CTE} SELECT year, month, CAST(count(*) AS BIGINT) AS row_cnt "
+    "FROM with_parts GROUP BY year, month"
+)
+
+JUNE_2022_ROWS_SQL = f"WITH {DATED_TRANSACTIONS_CTE} SELECT * FROM with_parts WHERE year = 2022 AND month = 6"
+
+DATE_PARTS_SQL = f"WITH {DATED_TRANSACTIONS_CTE} SELECT paymentnumber, t_dat, year, month FROM with_parts"
+
+ALL_TABLES_LOADED_SQL = """
+SELECT 'articles' AS table_name, CAST(count(*) AS BIGINT) AS rows_written, 'ok' AS status FROM articles
+UNION ALL SELECT 'customers', CAST(count(*) AS BIGINT), 'ok' FROM customers
+UNION ALL SELECT 'transactions', CAST(count(*) AS BIGINT), 'ok' FROM transactions
+"""
+
+CUSTOMERS_AS_STORED_SQL = "SELECT * FROM customers"
+
+FILES_PER_CHANNEL_SQL = """
+SELECT sales_channel_id, CAST(count(*) AS BIGINT) AS row_cnt,
+    CAST(ceil(count(*) / 100000.0) AS BIGINT) AS file_cnt,
+    CAST(least(count(*), 100000) AS BIGINT) AS max_file_rows
+FROM transactions GROUP BY sales_channel_id
+"""
+
+ROWS_PER_INDEX_AND_GROUP_SQL = """
+SELECT nullif(index_name, '') AS index_name, nullif(product_group_name, '') AS product_group_name,
+    CAST(count(*) AS BIGINT) AS row_cnt
+FROM articles GROUP BY 1, 2
+"""

@@ -61,3 +61,36 @@ def route_plan(spark: SparkSession, tables_dir: str, output_root: str = OUTPUT_R
         "predicted_class_index",
         route_destination(output_root, "image_file", "predicted_class_index").alias("destination"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the analyses above.
+
+NEWEST_CLASS_PER_IMAGE_SQL = """
+SELECT image_file, run_date, run_id, predicted_class_index FROM prediction_log
+QUALIFY row_number() OVER (PARTITION BY image_file
+    ORDER BY run_date DESC, run_id DESC, predicted_class_index DESC NULLS LAST) = 1
+"""
+
+IMAGES_WITH_CHANGED_CLASS_SQL = """
+SELECT image_file, CAST(count(DISTINCT run_id) AS BIGINT) AS run_cnt,
+    CAST(count(DISTINCT predicted_class_index) AS BIGINT) AS class_cnt
+FROM prediction_log GROUP BY image_file HAVING count(DISTINCT predicted_class_index) >= 2
+"""
+
+FILES_PER_CLASS_AND_RUN_SQL = """
+SELECT run_id, predicted_class_index, max(run_date) AS run_date, CAST(count(DISTINCT image_file) AS BIGINT) AS file_cnt
+FROM prediction_log GROUP BY run_id, predicted_class_index
+"""
+
+REPEATED_PREDICTIONS_SQL = """
+SELECT run_id, image_file, CAST(count(*) AS BIGINT) AS row_cnt,
+    CAST(count(DISTINCT predicted_class_index) AS BIGINT) AS class_cnt
+FROM prediction_log GROUP BY run_id, image_file HAVING count(*) >= 2
+"""
+
+LOGGED_DESTINATIONS_SQL = """
+SELECT run_id, image_file, predicted_class_index,
+    's3a://lake-curated-demo/classified/' || substr(regexp_extract(image_file, '[^/]*$'), 1, 3) || '/'
+        || coalesce(predicted_class_index, 'None') || '/' || regexp_extract(image_file, '[^/]*$') AS destination
+FROM prediction_log
+"""

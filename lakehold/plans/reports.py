@@ -115,3 +115,58 @@ def latest_result_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest query-result CSV under the results prefix, or no row."""
     listing = read_table_file(spark, tables_dir, "object_listing")
     return latest_matching_file(listing, RESULTS_PREFIX, ".csv").select("key", "last_modified", "size")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the reports above.
+
+LATE_ROWS_PER_MONTH_SQL = r"""
+WITH dated AS (
+    SELECT try_strptime(regexp_extract(trim(t_dat), '^(\d{4}-\d{2}-\d{2})([T ].*)?$', 1), '%Y-%m-%d') AS sale_day,
+        received_at FROM transactions),
+delays AS (
+    SELECT CAST(year(sale_day) AS INTEGER) AS year, CAST(month(sale_day) AS INTEGER) AS month,
+        date_diff('day', CAST(sale_day AS DATE), CAST(timezone('UTC', received_at) AS DATE)) AS delay
+    FROM dated WHERE sale_day IS NOT NULL)
+SELECT year, month, CAST(count(*) AS BIGINT) AS row_cnt,
+    CAST(count(*) FILTER (WHERE delay > 1) AS BIGINT) AS late_cnt, CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM delays GROUP BY year, month
+"""
+
+ARTICLE_SHARES_OVER_ONE_PERCENT_SQL = """
+WITH counts AS (SELECT article_id, count(*) AS n FROM transactions WHERE article_id IS NOT NULL GROUP BY article_id)
+SELECT article_id, n / (SELECT sum(n) FROM counts) AS share_est FROM counts
+WHERE n / (SELECT sum(n) FROM counts) >= 0.01
+"""
+
+UNSCANNED_FILES_SQL = """
+WITH parts AS (
+    SELECT path, length, regexp_extract(path, '[^/]*$') AS name,
+        CASE WHEN starts_with(path, 's3a://lake-raw-demo/images/')
+             THEN substr(path, length('s3a://lake-raw-demo/images/') + 1) END AS rel
+    FROM image_files),
+reasons AS (
+    SELECT path, CASE WHEN starts_with(name, '_') OR starts_with(name, '.') THEN 'hidden'
+                      WHEN length = 0 THEN 'empty'
+                      WHEN len(string_split(rel, '/')) - 1 >= 2 THEN 'too_deep' END AS reason
+    FROM parts)
+SELECT path, reason FROM reasons WHERE reason IS NOT NULL
+"""
+
+URI_PARTS_SQL = """
+SELECT path, regexp_extract(path, '^[^:/]+://([^/]*)/?(.*)$', 1) AS bucket,
+    regexp_extract(path, '^[^:/]+://([^/]*)/?(.*)$', 2) AS object_key
+FROM image_files
+"""
+
+NAME_PREFIXES_SQL = """
+SELECT path, regexp_extract(path, '[^/]*$') AS file_name, substr(regexp_extract(path, '[^/]*$'), 1, 3) AS name_prefix
+FROM image_files
+"""
+
+CSV_OBJECTS_SQL = "SELECT key, last_modified, size FROM object_listing WHERE ends_with(key, '.csv')"
+
+NEWEST_RESULT_CSV_SQL = """
+SELECT key, last_modified, size FROM object_listing
+WHERE starts_with(key, 'logs/athena/') AND ends_with(key, '.csv')
+ORDER BY last_modified DESC, key ASC LIMIT 1
+"""

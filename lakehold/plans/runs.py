@@ -27,3 +27,21 @@ def latest_successful_run_per_dag(spark: SparkSession, tables_dir: str) -> DataF
     runs = read_table_file(spark, tables_dir, "dag_runs").where(F.col("state") == "success")
     best = newest_rows(runs.select("dag_id", "execution_date", "id", "run_id", "end_date"), ["dag_id"], ["execution_date", "id"])
     return best.select("dag_id", "run_id", "execution_date", "end_date")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the lookups above.
+
+NEWEST_RUN_PER_JOB_SQL = """
+SELECT * FROM dag_runs
+QUALIFY row_number() OVER (PARTITION BY dag_id ORDER BY execution_date DESC, id DESC) = 1
+"""
+
+NEWEST_CUSTOMERS_LOAD_SQL = """
+SELECT dag_id, max(execution_date) AS execution_date FROM dag_runs
+WHERE dag_id = 'customers_load' GROUP BY dag_id
+"""
+
+NEWEST_SUCCESS_PER_JOB_SQL = """
+SELECT dag_id, run_id, execution_date, end_date FROM dag_runs WHERE state = 'success'
+QUALIFY row_number() OVER (PARTITION BY dag_id ORDER BY execution_date DESC, id DESC) = 1
+"""

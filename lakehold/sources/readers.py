@@ -12,6 +12,7 @@ def read_csv(
     schema: T.StructType | str | None = None,
     *,
     multi_line: bool = True,
+    keep_empty_text: bool = True,
     **options: str,
 ) -> DataFrame:
     """Read CSV with a header row.
@@ -20,10 +21,15 @@ def read_csv(
     pass runs; without it types are inferred from the data, as a raw
     exploratory load does (identifiers such as ``0100008009`` then become
     integers). Quoted fields may hold commas, quotes (doubled) and newlines.
-    Empty unquoted fields read as null.
+    Empty unquoted fields read as null. With ``keep_empty_text`` a quoted
+    empty field (``""``) reads as empty text, so null and empty text stay
+    apart; otherwise both read as null.
     """
     reader = spark.read.option("header", "true").option("multiLine", str(multi_line).lower())
     reader = reader.option("escape", '"')
+    if keep_empty_text:
+        # No field equals this null marker, so only unquoted empty fields read as null.
+        reader = reader.option("nullValue", "\u0000")
     if schema is not None:
         reader = reader.schema(schema)
     else:
