@@ -76,14 +76,15 @@ def store_result_csv(df: DataFrame, folder: str) -> None:
 def load_result_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read a stored CSV result back with the result's own schema.
 
-    Empty unquoted fields read as null; an empty string written as ``""``
-    reads back as empty text.
+    Empty unquoted fields (how nulls are written) read as null; an empty
+    string, written as ``""``, reads back as empty text.
     """
     return (
         spark.read.schema(schema)
         .option("header", "true")
         .option("multiLine", "true")
         .option("escape", '"')
+        .option("nullValue", "\u0000")
         .csv(folder)
     )
 

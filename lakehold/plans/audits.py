@@ -9,13 +9,15 @@ team: a label, a newline and the result as a JSON array.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehold.functions.report import report_message
 from lakehold.operators import counts
 from lakehold.operators.writers import csv_roundtrip
-from lakehold.plans.loads import ARTICLES, CUSTOMERS, SPECS, TRANSACTIONS, LoadSpec, load_table, read_loaded
+from lakehold.plans.loads import ARTICLES, CUSTOMERS, SPECS, TRANSACTIONS, LoadSpec, ingest, load_table, read_loaded
 from lakehold.sources.catalog import create_external_table, recover_partitions
 from lakehold.sources.readers import read_table_file
 from lakehold.workspace import new_run_folder
@@ -155,41 +157,57 @@ def audit_reports_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def customers_run(
+def table_columns_ddl(spec: LoadSpec) -> str:
+    """Column list of the catalog table of a load: source columns, then partitions."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in spec.output_schema.fields)
+
+
+def daily_run(
     spark: SparkSession,
     source: DataFrame,
+    spec: LoadSpec,
     target: str,
     table: str,
     reports_dir: str,
 ) -> DataFrame:
-    """One daily customers run over an existing or new target folder.
+    """One daily run of a table's load over an existing or new target folder.
 
-    Appends the drop by age, declares the catalog table over the folder if
-    missing, recovers its partitions, audits the table against the source,
-    and writes the three report messages as JSON lines to ``reports_dir``.
-    Returns the audit verdict.
+    Appends the drop partitioned by the spec's columns, declares the
+    catalog table over the folder if missing, recovers its partitions,
+    audits the table against the source on the spec's key, and writes the
+    three report messages as JSON lines to ``reports_dir``. Returns the
+    audit verdict, counted through the catalog table.
     """
-    from lakehold.sources.schemas import CUSTOMERS_TABLE_DDL
-
-    from lakehold.plans.loads import ingest
-
-    ingest(source, CUSTOMERS, target)
-    columns = CUSTOMERS_TABLE_DDL.replace(", age INT", "")
-    create_external_table(spark, table, columns + ", age INT", target, ["age"], {"classification": "parquet"})
+    ingest(source, spec, target)
+    create_external_table(
+        spark, table, table_columns_ddl(spec), target, list(spec.partition_by), {"classification": "parquet"}
+    )
     recover_partitions(spark, table)
     loaded = spark.table(table)
-    audit_messages(source, loaded, CUSTOMERS).write.mode("overwrite").json(reports_dir)
-    return counts.audit_counts(source, loaded, CUSTOMERS.key)
+    audit_messages(source, loaded, spec).write.mode("overwrite").json(reports_dir)
+    return counts.audit_counts(source, loaded, spec.key)
+
+
+def _daily(spark: SparkSession, tables_dir: str, spec: LoadSpec) -> DataFrame:
+    source = read_table_file(spark, tables_dir, spec.table)
+    run = new_run_folder(spark, f"daily-{spec.table}")
+    table = f"{spec.table}_{uuid.uuid4().hex[:12]}"
+    return daily_run(spark, source, spec, f"{run}/{spec.table}", table, f"{run}/reports")
 
 
 def daily_customers_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily customers run into a fresh folder and table; returns the audit."""
-    import uuid
+    return _daily(spark, tables_dir, CUSTOMERS)
+
+
+def daily_articles_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily articles run (by product group, key article_id); returns the audit."""
+    return _daily(spark, tables_dir, ARTICLES)
+
 
-    source = read_table_file(spark, tables_dir, "customers")
-    run = new_run_folder(spark, "daily-customers")
-    table = f"customers_{uuid.uuid4().hex[:12]}"
-    return customers_run(spark, source, f"{run}/customers", table, f"{run}/reports")
+def daily_transactions_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily transactions run (Parquet drop by year and month, key paymentnumber)."""
+    return _daily(spark, tables_dir, TRANSACTIONS)
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the audits above.

@@ -7,21 +7,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakehold.plans.audits import table_columns_ddl
 from lakehold.plans.loads import CUSTOMERS, load_table
 from lakehold.sources.catalog import create_external_table, recover_partitions, table_columns, table_partitions
 
-CUSTOMERS_DATA_COLUMNS = (
-    "customer_id STRING, FN DOUBLE, Active DOUBLE, club_member_status STRING, "
-    "fashion_news_frequency STRING, postal_code STRING"
-)
 TABLE_PROPERTIES = {"classification": "parquet"}
 
 
 def declare_customers_table(spark: SparkSession, name: str, location: str) -> None:
     """Declare the customers table (partitioned by ``age INT``) if it does not exist."""
-    create_external_table(
-        spark, name, CUSTOMERS_DATA_COLUMNS + ", age INT", location, ["age"], TABLE_PROPERTIES
-    )
+    create_external_table(spark, name, table_columns_ddl(CUSTOMERS), location, ["age"], TABLE_PROPERTIES)
 
 
 def _fresh_table_name() -> str:

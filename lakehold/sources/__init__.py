@@ -4,7 +4,6 @@ from lakehold.sources.schemas import (
     ARTICLES_SCHEMA,
     BINARY_FILE_SCHEMA,
     CUSTOMERS_SCHEMA,
-    CUSTOMERS_TABLE_DDL,
     TRANSACTIONS_SCHEMA,
 )
 from lakehold.sources.readers import read_csv, read_parquet, read_table_file
@@ -20,7 +19,6 @@ __all__ = [
     "ARTICLES_SCHEMA",
     "BINARY_FILE_SCHEMA",
     "CUSTOMERS_SCHEMA",
-    "CUSTOMERS_TABLE_DDL",
     "TRANSACTIONS_SCHEMA",
     "read_csv",
     "read_parquet",

@@ -57,9 +57,3 @@ BINARY_FILE_SCHEMA = T.StructType(
         T.StructField("content", T.BinaryType(), True),
     ]
 )
-
-# Column list of the customers catalog table; age is its partition column.
-CUSTOMERS_TABLE_DDL = (
-    "customer_id STRING, FN DOUBLE, Active DOUBLE, club_member_status STRING, "
-    "fashion_news_frequency STRING, postal_code STRING, age INT"
-)
