@@ -21,12 +21,14 @@ def distinct_estimate(c: str | Column, rsd: float = 0.01) -> Column:
 def heavy_hitters(df: DataFrame, col: str, min_share: float = 0.01) -> DataFrame:
     """Values holding at least ``min_share`` of the rows with a non-null ``col``.
 
-    Counts are exact (one partially aggregated group-by); the total is a
-    scalar subquery, so no join or single-partition window is needed.
+    Counts are exact (one partially aggregated group-by). The total is a
+    scalar subquery summing those same counts, so Spark reuses their
+    shuffle instead of scanning the table again, and no join or
+    single-partition window is needed.
     """
     present = df.where(F.col(col).isNotNull()).select(col)
-    total = present.agg(F.count(F.lit(1))).scalar()
     counts = present.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
     shares = counts.select(col, (F.col("_n") / total).alias("share_est"))
     return shares.where(F.col("share_est") >= min_share)
 

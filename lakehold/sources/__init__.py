@@ -7,10 +7,12 @@ from lakehold.sources.schemas import (
     TRANSACTIONS_SCHEMA,
 )
 from lakehold.sources.readers import read_csv, read_parquet, read_table_file
-from lakehold.sources.files import binary_scan, file_manifest, with_rel_path
+from lakehold.sources.files import binary_scan, file_manifest, latest_file, with_rel_path
 from lakehold.sources.catalog import (
     create_external_table,
     recover_partitions,
+    table_checks,
+    table_sql,
     table_columns,
     table_partitions,
 )
@@ -25,9 +27,12 @@ __all__ = [
     "read_table_file",
     "binary_scan",
     "file_manifest",
+    "latest_file",
     "with_rel_path",
     "create_external_table",
     "recover_partitions",
+    "table_checks",
+    "table_sql",
     "table_columns",
     "table_partitions",
 ]

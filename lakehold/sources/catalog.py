@@ -57,3 +57,28 @@ def table_columns(spark: SparkSession, name: str) -> DataFrame:
     rows = [(i + 1, c.name, c.dataType, bool(c.isPartition)) for i, c in enumerate(cols)]
     schema = "position int, col_name string, data_type string, is_partition boolean"
     return spark.createDataFrame(rows, schema).withColumn("position", F.col("position").cast("int"))
+
+
+def table_sql(spark: SparkSession, query: str, **tables: str) -> DataFrame:
+    """Run SQL over named catalog tables, passed as ``IDENTIFIER(:name)`` parameters.
+
+    For example ``table_sql(spark, "SELECT COUNT(*) AS partition_cnt FROM
+    IDENTIFIER(:t)", t="sales.customers")``. Table names are bound as
+    parameters, never pasted into the text.
+    """
+    return spark.sql(query, args=dict(tables))
+
+
+ROW_COUNT_SQL = "SELECT COUNT(*) AS {alias} FROM IDENTIFIER(:t)"
+DUPLICATES_SQL = (
+    "SELECT {key}, COUNT(*) AS duplication_cnt FROM IDENTIFIER(:t) GROUP BY {key} HAVING COUNT(*) > 1"
+)
+
+
+def table_checks(spark: SparkSession, table: str, source_table: str, key: str) -> dict[str, DataFrame]:
+    """The three audit queries over catalog tables: output count, source count, duplicate keys."""
+    return {
+        "partition_cnt": table_sql(spark, ROW_COUNT_SQL.format(alias="partition_cnt"), t=table),
+        "source_cnt": table_sql(spark, ROW_COUNT_SQL.format(alias="source_cnt"), t=source_table),
+        "duplicates": table_sql(spark, DUPLICATES_SQL.format(key=f"`{key}`"), t=table),
+    }

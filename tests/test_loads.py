@@ -167,3 +167,32 @@ def test_run_folders_live_under_the_checkpoint_dir(spark):
 def test_transactions_schema_is_declared():
     assert [f.name for f in TRANSACTIONS_SCHEMA.fields] == [
         "paymentnumber", "t_dat", "customer_id", "article_id", "price", "sales_channel_id", "received_at"]
+
+
+def test_audit_queries_over_catalog_tables(spark, scratch):
+    from lakehold.sources import table_checks
+
+    rows = [("c1", None, None, None, None, "p", 24), ("c1", None, None, None, None, "p", 25),
+            (None, None, None, None, None, "p", None), (None, None, None, None, None, "p", None)]
+    df = spark.createDataFrame(rows, CUSTOMERS_SCHEMA)
+    target = os.path.join(scratch, "customers")
+    loads.ingest(df, loads.CUSTOMERS, target)
+    declare_customers_table(spark, "customers_checks_test", target)
+    recover_partitions(spark, "customers_checks_test")
+    df.createOrReplaceTempView("customers_checks_source")
+    checks = table_checks(spark, "customers_checks_test", "customers_checks_source", "customer_id")
+    assert checks["partition_cnt"].first()[0] == 4 and checks["source_cnt"].first()[0] == 4
+    assert {tuple(r) for r in checks["duplicates"].collect()} == {("c1", 2), (None, 2)}
+
+
+def test_latest_file_under_a_folder(spark, scratch):
+    from lakehold.sources import latest_file
+
+    for rel, t in (("a/x.csv", 100), ("b/y.csv", 300), ("b/z.csv", 300), ("c/w.CSV", 900), ("d/v.csv.metadata", 900)):
+        path = os.path.join(scratch, "res", rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        open(path, "w").write("k\n1\n")
+        os.utime(path, (t, t))
+    got = latest_file(spark, os.path.join(scratch, "res"), ".csv").collect()
+    assert [r.rel_path for r in got] == ["b/y.csv"]
+    assert latest_file(spark, os.path.join(scratch, "res"), ".parquet").collect() == []
