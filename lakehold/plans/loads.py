@@ -31,6 +31,7 @@ class LoadSpec:
     schema: T.StructType
     date_col: str | None = None
     label: str = ""
+    multiline_csv: bool = False
 
     def prepare(self, df: DataFrame) -> DataFrame:
         """Add the derived partition columns (year and month of the sales date)."""
@@ -47,7 +48,10 @@ class LoadSpec:
         return T.StructType(fields)
 
 
-ARTICLES = LoadSpec("articles", ("product_group_name",), ("article_id",), ARTICLES_SCHEMA, None, "article")
+# Article descriptions are free text that may hold newlines, so their CSV drops are parsed multi-line.
+ARTICLES = LoadSpec(
+    "articles", ("product_group_name",), ("article_id",), ARTICLES_SCHEMA, None, "article", multiline_csv=True
+)
 CUSTOMERS = LoadSpec("customers", ("age",), ("customer_id",), CUSTOMERS_SCHEMA, None, "customer")
 TRANSACTIONS = LoadSpec(
     "transactions", ("year", "month"), ("paymentnumber",), TRANSACTIONS_SCHEMA, "t_dat", "transaction"

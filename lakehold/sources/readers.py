@@ -11,7 +11,7 @@ def read_csv(
     path: str,
     schema: T.StructType | str | None = None,
     *,
-    multi_line: bool = True,
+    multi_line: bool = False,
     keep_empty_text: bool = True,
     **options: str,
 ) -> DataFrame:
@@ -20,7 +20,10 @@ def read_csv(
     With ``schema`` the columns take the declared types and no inference
     pass runs; without it types are inferred from the data, as a raw
     exploratory load does (identifiers such as ``0100008009`` then become
-    integers). Quoted fields may hold commas, quotes (doubled) and newlines.
+    integers). Quoted fields may hold commas and quotes (doubled); with
+    ``multi_line`` they may also hold newlines, at the price of parsing each
+    file in one task (Spark cannot split such files), so keep it for drops
+    with free text.
     Empty unquoted fields read as null. With ``keep_empty_text`` a quoted
     empty field (``""``) reads as empty text, so null and empty text stay
     apart; otherwise both read as null.

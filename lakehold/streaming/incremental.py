@@ -31,18 +31,21 @@ def incremental_ingest(
     file_format: str = "csv",
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     max_files_per_trigger: int | None = None,
+    multi_line: bool = False,
     options: dict[str, str] | None = None,
     timeout_s: float | None = None,
 ) -> int:
     """Load the files of ``source_dir`` not loaded by earlier runs; return the batches run.
 
     ``prepare`` derives columns (for example year and month) before the
-    write. CSV drops are read with a header, quoted multi-line fields and
-    the declared ``schema``; no inference pass is made.
+    write. CSV drops are read with a header and the declared ``schema`` (no
+    inference pass); quoted empty fields stay empty text, and
+    ``multi_line`` allows newlines inside quoted fields.
     """
     reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", "36500d")
     if file_format == "csv":
-        reader = reader.option("header", "true").option("multiLine", "true").option("escape", '"')
+        reader = reader.option("header", "true").option("multiLine", str(multi_line).lower()).option("escape", '"')
+        reader = reader.option("nullValue", "\u0000")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for key, value in (options or {}).items():

@@ -39,7 +39,7 @@ def _write(scratch, name, text):
 
 def test_csv_ingest_by_group_keeps_values_and_rows(spark, scratch):
     path = _write(scratch, "articles.csv", ARTICLE_CSV)
-    source = read_csv(spark, path, ARTICLES_SCHEMA)
+    source = read_csv(spark, path, ARTICLES_SCHEMA, multi_line=True)
     target = os.path.join(scratch, "out")
     loads.ingest(source, loads.ARTICLES, target)
     back = loads.read_loaded(spark, target, loads.ARTICLES)
