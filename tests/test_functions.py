@@ -107,3 +107,14 @@ def test_functions_stay_in_codegen(spark):
     plan = df.select(route_destination("s3a://o", "p", F.lit("1")), sales_date("t"))._jdf.queryExecution()
     text = plan.executedPlan().toString()
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_recommended_settings_scale_with_input():
+    from lakehold.tuning import recommended_settings
+
+    small = recommended_settings(50 << 20, 8)
+    huge = recommended_settings(100 << 40, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert int(huge["spark.sql.shuffle.partitions"]) >= (100 << 40) // (200 << 20)
+    assert int(huge["spark.sql.shuffle.partitions"]) % 8000 == 0
+    assert huge["spark.speculation"] == "false" and huge["spark.sql.adaptive.enabled"] == "true"
