@@ -7,7 +7,6 @@ from lakehold.functions.paths import (
     file_name_of,
     name_prefix_of,
     route_destination,
-    relative_to,
 )
 from lakehold.functions.report import json_records, report_message
 
@@ -20,7 +19,6 @@ __all__ = [
     "file_name_of",
     "name_prefix_of",
     "route_destination",
-    "relative_to",
     "json_records",
     "report_message",
 ]

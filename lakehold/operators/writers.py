@@ -54,11 +54,11 @@ def run_log_path(log_root: str, run_date: str, run_id: str, folder: str = "predi
 def write_run_log(df: DataFrame, log_root: str, run_date: str, run_id: str) -> str:
     """Write one run's log as unpartitioned Parquet to its own folder.
 
-    Earlier runs' folders are never touched. A retried run with the same id
-    replaces only its own folder. Returns the folder.
+    Earlier runs' folders are never touched: the write fails if the run's
+    folder already exists, so give every run a new id. Returns the folder.
     """
     path = run_log_path(log_root, run_date, run_id)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("error").parquet(path)
     return path
 
 

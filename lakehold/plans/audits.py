@@ -175,7 +175,8 @@ def daily_run(
     Appends the drop partitioned by the spec's columns, declares the
     catalog table over the folder if missing, recovers its partitions,
     audits the table against the source on the spec's key, and writes the
-    three report messages as JSON lines to ``reports_dir``. Returns the
+    three report messages as JSON lines to ``reports_dir`` (a new folder for
+    every run; an existing one is never replaced). Returns the
     audit verdict, counted through the catalog table.
     """
     ingest(source, spec, target)
@@ -184,7 +185,7 @@ def daily_run(
     )
     recover_partitions(spark, table)
     loaded = spark.table(table)
-    audit_messages(source, loaded, spec).write.mode("overwrite").json(reports_dir)
+    audit_messages(source, loaded, spec).write.mode("error").json(reports_dir)
     return counts.audit_counts(source, loaded, spec.key)
 
 

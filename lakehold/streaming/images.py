@@ -4,21 +4,25 @@ New files in the source folder (directly in it or one folder below) are
 classified and moved as they arrive. Every micro-batch:
 
 1. classifies its files once and writes the batch's log to
-   ``<log root>/predicted_images_log/<yyyyMMdd>/batch-<id>`` (a replayed
-   batch overwrites its own log);
+   ``<log root>/predicted_images_log/<yyyyMMdd>/batch-<id>-<attempt>`` (a
+   replayed batch writes a new attempt folder; nothing is deleted);
 2. reads back the logs of all batches so far and plans destinations from
    them, so a file that arrives later and would share the destination of
    an already routed file is caught: both are refused, and the earlier one
    is moved back to where it came from;
 3. moves the files of the batch that collide with nothing.
 
-Moves are idempotent, so a batch replayed after a crash (same batch id,
-same files, recorded in the checkpoint) finishes without moving a file
-twice. The result after all batches equals one batch run over all files.
+Moves are idempotent and log rows are de-duplicated when planning, so a
+batch replayed after a crash (same batch id, same files, recorded in the
+checkpoint) finishes without moving a file twice. The result after all
+batches equals one batch run over all files, provided the predictor gives
+a file the same class on every call.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +45,7 @@ def _route_batch(spark: SparkSession, log_glob: str, batch_log: str, out_root: s
     back = earlier.where(F.col("collides")).select(
         F.concat(F.lit(root), "destination").alias("source"), F.col("image_file").alias("destination")
     )
-    relocate(forward.unionByName(back)).write.mode("overwrite").parquet(report_dir)
+    relocate(forward.unionByName(back)).write.mode("error").parquet(report_dir)
 
 
 def classify_and_route_stream(
@@ -63,11 +67,12 @@ def classify_and_route_stream(
     log_glob = f"{log_root.rstrip('/')}/predicted_images_log/*/batch-*"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch_log = run_log_path(log_root, run_date, f"batch-{batch_id:08d}")
+        attempt = f"batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+        batch_log = run_log_path(log_root, run_date, attempt)
         labels = classify_files(batch, make_predictor)
         with BatchRows(batch.sparkSession, batch_rows):
-            labels.write.mode("overwrite").parquet(batch_log)
-        _route_batch(batch.sparkSession, log_glob, batch_log, out_root, f"{reports}/batch-{batch_id:08d}")
+            labels.write.mode("error").parquet(batch_log)
+        _route_batch(batch.sparkSession, log_glob, batch_log, out_root, f"{reports}/{attempt}")
 
     query = (
         binary_stream(spark, source_dir, max_files_per_trigger)
