@@ -69,3 +69,49 @@ ODD_CASES = [c for c in CASES if c[0] in (
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     same_as_sql(job(spark, odd_dir), duck(odd_dir), sql)
+
+
+DATED = r"""
+WITH d AS (SELECT *, try_strptime(regexp_extract(trim(t_dat), '^(\d{4}-\d{2}-\d{2})([T ].*)?$', 1), '%Y-%m-%d') AS day
+           FROM transactions)
+SELECT CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month, count(*) AS n,
+       count(DISTINCT customer_id) AS exact
+FROM d GROUP BY 1, 2
+"""
+
+
+@pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
+def test_distinct_customers_per_month_within_five_percent(spark, request, which):
+    folder = request.getfixturevalue(which)
+    exact = {(y, m): (n, e) for y, m, n, e in duck(folder).execute(DATED).fetchall()}
+    got = {(r.year, r.month): (r.row_cnt, r.distinct_customers_est)
+           for r in reports.approx_distinct_customers_per_month(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for k, (n, est) in got.items():
+        assert n == exact[k][0]
+        assert abs(est - exact[k][1]) <= 0.05 * exact[k][1]
+
+
+def test_distinct_keys_within_five_percent(spark, tables_dir):
+    con = duck(tables_dir)
+    got = {r.table_name: r for r in reports.approx_distinct_keys(spark, tables_dir).collect()}
+    for table, key in (("articles", "article_id"), ("customers", "customer_id"), ("transactions", "paymentnumber")):
+        n, exact = con.execute(f"SELECT count(*), count(DISTINCT {key}) FROM {table}").fetchone()
+        assert got[table].row_cnt == n
+        assert abs(got[table].distinct_keys_est - exact) <= 0.05 * exact
+
+
+def test_file_size_quantiles_within_rank_error(spark, tables_dir):
+    sizes = duck(tables_dir).execute(
+        "SELECT substr(regexp_extract(path, '[^/]*$'), 1, 3), length FROM image_files WHERE length > 0").fetchall()
+    groups = {}
+    for prefix, length in sizes:
+        groups.setdefault(prefix, []).append(length)
+    got = reports.approx_file_size_quantiles(spark, tables_dir).collect()
+    assert {r.name_prefix for r in got} == set(groups)
+    for r in got:
+        values = sorted(groups[r.name_prefix])
+        assert r.file_cnt == len(values)
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert sum(x <= v for x in values) / len(values) >= q - 0.01
+            assert sum(x < v for x in values) / len(values) <= q + 0.01
