@@ -8,7 +8,7 @@ from lakehold.functions.paths import (
     name_prefix_of,
     route_destination,
 )
-from lakehold.functions.report import json_records, report_message
+from lakehold.functions.report import json_records, report_message, report_message_parts
 
 __all__ = [
     "sales_date",
@@ -21,4 +21,5 @@ __all__ = [
     "route_destination",
     "json_records",
     "report_message",
+    "report_message_parts",
 ]

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehold.functions.report import report_message
+from lakehold.functions.report import report_message, report_message_parts
 from lakehold.operators import counts
 from lakehold.operators.writers import csv_roundtrip
 from lakehold.plans.loads import ARTICLES, CUSTOMERS, SPECS, TRANSACTIONS, LoadSpec, ingest, load_table, read_loaded
@@ -126,21 +126,31 @@ def audit_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def audit_messages(source: DataFrame, output: DataFrame, spec: LoadSpec) -> DataFrame:
-    """The three report messages of one audit: (check, report) rows.
+def audit_messages(
+    source: DataFrame, output: DataFrame, spec: LoadSpec, max_records: int | None = None
+) -> DataFrame:
+    """The report messages of one audit: (check, report) rows.
 
     ``partition_cnt`` and ``source_cnt`` are one-record arrays; ``duplicates``
     lists every key held by more than one row with its total count,
-    ordered by key (nulls first).
+    ordered by key (nulls first). By default that list is one message, as
+    large as the list; with ``max_records`` it is split into several
+    ``duplicates`` messages of at most that many records each (in key order
+    of the ``part`` column), so no message or task grows with the table.
     """
     label = spec.label
     out_cnt = report_message(counts.row_count(output, "partition_cnt"), label)
     src_cnt = report_message(counts.row_count(source, "source_cnt"), label)
-    dups = report_message(counts.duplicate_keys(output, spec.key), label, spec.key)
+    duplicates = counts.duplicate_keys(output, spec.key)
+    if max_records:
+        dups = report_message_parts(duplicates, label, spec.key, max_records)
+    else:
+        dups = report_message(duplicates, label, spec.key).select(F.lit(0).cast("long").alias("part"), "report")
+    zero = F.lit(0).cast("long").alias("part")
     return (
-        out_cnt.select(F.lit("partition_cnt").alias("check"), "report")
-        .unionByName(src_cnt.select(F.lit("source_cnt").alias("check"), "report"))
-        .unionByName(dups.select(F.lit("duplicates").alias("check"), "report"))
+        out_cnt.select(F.lit("partition_cnt").alias("check"), zero, "report")
+        .unionByName(src_cnt.select(F.lit("source_cnt").alias("check"), zero, "report"))
+        .unionByName(dups.select(F.lit("duplicates").alias("check"), "part", "report"))
     )
 
 
@@ -169,6 +179,7 @@ def daily_run(
     target: str,
     table: str,
     reports_dir: str,
+    report_max_records: int | None = None,
 ) -> DataFrame:
     """One daily run of a table's load over an existing or new target folder.
 
@@ -185,7 +196,7 @@ def daily_run(
     )
     recover_partitions(spark, table)
     loaded = spark.table(table)
-    audit_messages(source, loaded, spec).write.mode("error").json(reports_dir)
+    audit_messages(source, loaded, spec, report_max_records).write.mode("error").json(reports_dir)
     return counts.audit_counts(source, loaded, spec.key)
 
 

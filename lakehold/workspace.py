@@ -19,7 +19,10 @@ def shared_root(spark: SparkSession) -> str:
     """Return the cluster-shared folder under which run folders are made."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext (Spark Connect)
+            root = None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir") + "/_lakehold"
     return root.rstrip("/")

@@ -118,3 +118,22 @@ def test_recommended_settings_scale_with_input():
     assert int(huge["spark.sql.shuffle.partitions"]) >= (100 << 40) // (200 << 20)
     assert int(huge["spark.sql.shuffle.partitions"]) % 8000 == 0
     assert huge["spark.speculation"] == "false" and huge["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_report_parts_keep_every_record_in_key_order(spark):
+    import json
+
+    from lakehold.functions import report_message_parts
+
+    rows = [(None, 2)] + [(f"k{i:04d}", 2 + i % 3) for i in range(2500)]
+    df = spark.createDataFrame(rows, "customer_id string, duplication_cnt bigint")
+    parts = report_message_parts(df, "customer", ["customer_id"], max_records=300, range_parts=4).collect()
+    records = []
+    for p in sorted(parts, key=lambda r: r.part):
+        label, body = p.report.split("\n", 1)
+        chunk = json.loads(body)
+        assert label == "customer" and 0 < len(chunk) <= 300
+        records.extend(chunk)
+    assert records == [{"customer_id": k, "duplication_cnt": n} for k, n in rows]
+    empty = spark.createDataFrame([], "customer_id string, duplication_cnt bigint")
+    assert report_message_parts(empty, "customer", ["customer_id"]).collect() == []
