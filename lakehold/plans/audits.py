@@ -9,6 +9,7 @@ team: a label, a newline and the result as a JSON array.
 
 from __future__ import annotations
 
+import concurrent.futures
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,16 @@ from lakehold.sources.catalog import create_external_table, recover_partitions
 from lakehold.sources.readers import read_table_file
 from lakehold.workspace import new_run_folder
 
+def run_concurrently(fn, items, max_parallel: int = 4) -> list:
+    """Apply ``fn`` to every item in threads, so independent Spark jobs run side by side.
+
+    Results keep the order of ``items``; an exception in one call is raised.
+    """
+    items = list(items)
+    with concurrent.futures.ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(items)))) as pool:
+        return list(pool.map(fn, items))
+
+
 RAW_TABLES = ("transactions", "customers", "articles", "image_files", "prediction_log", "object_listing", "dag_runs")
 
 AUDIT_COLUMNS = ["source_cnt", "partition_cnt", "diff", "matches", "duplicate_key_cnt", "passed"]
@@ -114,13 +125,14 @@ def audit_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     audit that fails yields a row with null counts and ``passed`` false,
     without hiding the other tables.
     """
-    rows = []
-    for name in ("articles", "customers", "transactions"):
+    def audit_one(name: str) -> tuple:
         try:
             verdict = audit_load(spark, tables_dir, SPECS[name]).first()
-            rows.append((name, *[verdict[c] for c in AUDIT_COLUMNS]))
+            return (name, *[verdict[c] for c in AUDIT_COLUMNS])
         except Exception:
-            rows.append((name, None, None, None, None, None, False))
+            return (name, None, None, None, None, None, False)
+
+    rows = run_concurrently(audit_one, ["articles", "customers", "transactions"])
     schema = ("table_name string, source_cnt bigint, partition_cnt bigint, diff bigint, matches boolean, "
               "duplicate_key_cnt bigint, passed boolean")
     return spark.createDataFrame(rows, schema)
@@ -156,9 +168,10 @@ def audit_messages(
 
 def audit_reports_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report messages of the three loads: one row per (table_name, check)."""
+    specs = (ARTICLES, CUSTOMERS, TRANSACTIONS)
+    loaded = run_concurrently(lambda spec: load_table(spark, tables_dir, spec), specs)
     parts = []
-    for spec in (ARTICLES, CUSTOMERS, TRANSACTIONS):
-        source, target = load_table(spark, tables_dir, spec)
+    for spec, (source, target) in zip(specs, loaded):
         msgs = audit_messages(source, read_loaded(spark, target, spec), spec)
         parts.append(msgs.select(F.lit(spec.table).alias("table_name"), "check", "report"))
     out = parts[0]
