@@ -86,6 +86,13 @@ def scan_skip_reason(path: F.Column, length: F.Column, root: str = IMAGES_ROOT)
     )
 
 
+def scanned_rows(image_files: DataFrame, root: str = IMAGES_ROOT) -> DataFrame:
+    """Rows of a file listing that the one-level binary scan of ``root`` reads."""
+    return image_files.where(
+        F.col("path").startswith(root) & scan_skip_reason(F.col("path"), F.col("length"), root).isNull()
+    )
+
+
 def unscanned_image_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Image files the classification scan never picks up, with the reason."""
     files = read_table_file(spark, tables_dir, "image_files").select("path", "length")
