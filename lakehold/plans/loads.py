@@ -9,7 +9,7 @@ the catalog registration and the audit, so the three never disagree.
 from __future__ import annotations
 
 import concurrent.futures
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -100,13 +100,14 @@ def load_table(spark: SparkSession, tables_dir: str, spec: LoadSpec, label: str
 
 def ingest_many(
     spark: SparkSession,
-    loads: Sequence[tuple[str, DataFrame, LoadSpec, str]],
+    jobs: Sequence[tuple[str, DataFrame | Callable[[], DataFrame], LoadSpec, str]],
     max_parallel: int = 4,
 ) -> DataFrame:
     """Run several loads in one session; a failed load does not stop the others.
 
-    ``loads`` holds ``(table_name, source, spec, target)``. The loads run as
-    concurrent Spark jobs. Rows written are counted while writing with
+    ``jobs`` holds ``(table_name, source, spec, target)``, where ``source`` is a
+    DataFrame or a function returning one (so a source that cannot even be
+    read counts as a failed load). The loads run as concurrent Spark jobs. Rows written are counted while writing with
     ``DataFrame.observe`` (no second pass). Returns one row per table:
     ``table_name, rows_written, status`` (``ok`` or ``failed``, with 0 rows
     for a failed load).
@@ -116,34 +117,26 @@ def ingest_many(
         name, source, spec, target = item
         obs = Observation(f"load_{name}")
         try:
-            observed = source.observe(obs, F.count(F.lit(1)).alias("rows"))
+            df = source() if callable(source) else source
+            observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
             ingest(observed, spec, target)
             return name, int(obs.get["rows"]), "ok"
         except Exception:
             return name, 0, "failed"
 
-    with concurrent.futures.ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(loads)))) as pool:
-        results = list(pool.map(run, loads))
+    with concurrent.futures.ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(jobs)))) as pool:
+        results = list(pool.map(run, jobs))
     return spark.createDataFrame(results, "table_name string, rows_written bigint, status string")
 
 
 def ingest_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load articles, customers and transactions in one run, each into its own folder."""
-    loads = []
-    for spec in (ARTICLES, CUSTOMERS, TRANSACTIONS):
-        try:
-            source = read_table_file(spark, tables_dir, spec.table)
-        except Exception:
-            source = None
-        if source is None:
-            loads.append((spec.table, _failing_source(spark), spec, ""))
-        else:
-            loads.append((spec.table, source, spec, new_run_folder(spark, spec.table)))
-    return ingest_many(spark, loads)
 
+    def reader(table: str) -> Callable[[], DataFrame]:
+        return lambda: read_table_file(spark, tables_dir, table)
 
-def _failing_source(spark: SparkSession) -> DataFrame:
-    return spark.range(1).select(F.raise_error(F.lit("source table could not be read")).alias("x"))
+    jobs = [(s.table, reader(s.table), s, new_run_folder(spark, s.table)) for s in (ARTICLES, CUSTOMERS, TRANSACTIONS)]
+    return ingest_many(spark, jobs)
 
 
 def ingest_transactions_parquet_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

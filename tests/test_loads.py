@@ -125,10 +125,15 @@ def test_ingest_many_reports_a_failed_table_and_loads_the_rest(spark, scratch):
     good = spark.createDataFrame([("c1", 20), ("c2", None)], "customer_id string, age int")
     spec = loads.LoadSpec("c", ("age",), ("customer_id",), good.schema)
     bad = good.select(F.raise_error(F.lit("boom")).cast("string").alias("customer_id"), "age")
+    def unreadable():
+        return spark.read.parquet(os.path.join(scratch, "no-such-table.parquet"))
+
     report = loads.ingest_many(
-        spark, [("good", good, spec, os.path.join(scratch, "g")), ("bad", bad, spec, os.path.join(scratch, "b"))]
+        spark,
+        [("good", good, spec, os.path.join(scratch, "g")), ("bad", bad, spec, os.path.join(scratch, "b")),
+         ("missing", unreadable, spec, os.path.join(scratch, "m"))],
     )
-    assert {tuple(r) for r in report.collect()} == {("good", 2, "ok"), ("bad", 0, "failed")}
+    assert {tuple(r) for r in report.collect()} == {("good", 2, "ok"), ("bad", 0, "failed"), ("missing", 0, "failed")}
     assert loads.read_loaded(spark, os.path.join(scratch, "g"), spec).count() == 2
 
 
