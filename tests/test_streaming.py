@@ -59,3 +59,27 @@ def test_streaming_classification_equals_one_batch_run(spark, scratch):
     run()
     assert listing(out) == {"a.j/1/a.jpg": b"a", "top/3/top.jpg": b"abc", "b.j/2/b.jpg": b"bb"}
     assert set(listing(source)) == {"010/0101.jpg", "zzz/0101.jpg"}
+
+
+def test_streaming_classification_recovers_from_a_failed_batch(spark, scratch):
+    import pytest
+
+    files = {"010/0101.jpg": b"ab", "010/a.jpg": b"a", "top.jpg": b"abc", "zzz/0101.jpg": b"cd", "zzz/b.jpg": b"bb"}
+    source = build(os.path.join(scratch, "in"), files)
+    out, logs, ckpt = (os.path.join(scratch, d) for d in ("out", "logs", "ckpt"))
+
+    def failing():
+        def predict(content):
+            raise RuntimeError("model unavailable")
+        return predict
+
+    def run(factory):
+        classify_and_route_stream(spark, source, out, logs, ckpt, factory, run_date="20230301", timeout_s=300)
+
+    with pytest.raises(Exception):
+        run(failing)
+    assert not os.path.exists(out) or listing(out) == {}
+    run(length_mod_10)
+    run(length_mod_10)
+    assert listing(out) == {"a.j/1/a.jpg": b"a", "top/3/top.jpg": b"abc", "b.j/2/b.jpg": b"bb"}
+    assert set(listing(source)) == {"010/0101.jpg", "zzz/0101.jpg"}
