@@ -201,3 +201,20 @@ def test_latest_file_under_a_folder(spark, scratch):
     got = latest_file(spark, os.path.join(scratch, "res"), ".csv").collect()
     assert [r.rel_path for r in got] == ["b/y.csv"]
     assert latest_file(spark, os.path.join(scratch, "res"), ".parquet").collect() == []
+
+
+def test_empty_load_reads_back_with_its_schema(spark, scratch):
+    empty = spark.createDataFrame([], "paymentnumber long, t_dat string")
+    spec = loads.LoadSpec("t", ("year", "month"), ("paymentnumber",), empty.schema, "t_dat")
+    target = os.path.join(scratch, "empty")
+    loads.ingest(empty, spec, target)
+    back = loads.read_loaded(spark, target, spec)
+    assert back.count() == 0 and back.columns == ["paymentnumber", "t_dat", "year", "month"]
+    verdict = counts_of(spark, empty, back)
+    assert (verdict.source_cnt, verdict.partition_cnt, verdict.passed) == (0, 0, True)
+
+
+def counts_of(spark, source, output):
+    from lakehold.operators.counts import audit_counts
+
+    return audit_counts(source, output, ["paymentnumber"]).first()
