@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 from lakehold.functions.report import report_message, report_message_parts
 from lakehold.operators import counts
 from lakehold.operators.writers import csv_roundtrip
-from lakehold.plans.loads import ARTICLES, CUSTOMERS, SPECS, TRANSACTIONS, LoadSpec, ingest, load_table, read_loaded
+from lakehold.plans.loads import (
+    ARTICLES,
+    CUSTOMERS,
+    SPECS,
+    TRANSACTIONS,
+    LoadSpec,
+    ingest_counted,
+    load_table_counted,
+    read_loaded,
+)
 from lakehold.sources.catalog import create_external_table, recover_partitions
 from lakehold.sources.readers import read_table_file
 from lakehold.workspace import new_run_folder
@@ -101,9 +110,13 @@ def result_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_load(spark: SparkSession, tables_dir: str, spec: LoadSpec) -> DataFrame:
-    """Load one raw table into a fresh partitioned folder and audit it against its source."""
-    source, target = load_table(spark, tables_dir, spec)
-    return counts.audit_counts(source, read_loaded(spark, target, spec), spec.key)
+    """Load one raw table into a fresh partitioned folder and audit it against its source.
+
+    The source rows are counted by the load's own write, so the source is
+    read once.
+    """
+    source, target, written = load_table_counted(spark, tables_dir, spec)
+    return counts.audit_counts(source, read_loaded(spark, target, spec), spec.key, source_cnt=written)
 
 
 def audit_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +152,11 @@ def audit_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_messages(
-    source: DataFrame, output: DataFrame, spec: LoadSpec, max_records: int | None = None
+    source: DataFrame,
+    output: DataFrame,
+    spec: LoadSpec,
+    max_records: int | None = None,
+    source_cnt: int | None = None,
 ) -> DataFrame:
     """The report messages of one audit: (check, report) rows.
 
@@ -152,7 +169,11 @@ def audit_messages(
     """
     label = spec.label
     out_cnt = report_message(counts.row_count(output, "partition_cnt"), label)
-    src_cnt = report_message(counts.row_count(source, "source_cnt"), label)
+    if source_cnt is None:
+        src_rows = counts.row_count(source, "source_cnt")
+    else:
+        src_rows = output.sparkSession.range(1).select(F.lit(source_cnt).cast("long").alias("source_cnt"))
+    src_cnt = report_message(src_rows, label)
     duplicates = counts.duplicate_keys(output, spec.key)
     if max_records:
         dups = report_message_parts(duplicates, label, spec.key, max_records)
@@ -169,10 +190,10 @@ def audit_messages(
 def audit_reports_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report messages of the three loads: one row per (table_name, check)."""
     specs = (ARTICLES, CUSTOMERS, TRANSACTIONS)
-    loaded = run_concurrently(lambda spec: load_table(spark, tables_dir, spec), specs)
+    loaded = run_concurrently(lambda spec: load_table_counted(spark, tables_dir, spec), specs)
     parts = []
-    for spec, (source, target) in zip(specs, loaded):
-        msgs = audit_messages(source, read_loaded(spark, target, spec), spec)
+    for spec, (source, target, written) in zip(specs, loaded):
+        msgs = audit_messages(source, read_loaded(spark, target, spec), spec, source_cnt=written)
         parts.append(msgs.select(F.lit(spec.table).alias("table_name"), "check", "report"))
     out = parts[0]
     for p in parts[1:]:
@@ -203,14 +224,14 @@ def daily_run(
     every run; an existing one is never replaced). Returns the
     audit verdict, counted through the catalog table.
     """
-    ingest(source, spec, target)
+    written = ingest_counted(source, spec, target)
     create_external_table(
         spark, table, table_columns_ddl(spec), target, list(spec.partition_by), {"classification": "parquet"}
     )
     recover_partitions(spark, table)
     loaded = spark.table(table)
-    audit_messages(source, loaded, spec, report_max_records).write.mode("error").json(reports_dir)
-    return counts.audit_counts(source, loaded, spec.key)
+    audit_messages(source, loaded, spec, report_max_records, source_cnt=written).write.mode("error").json(reports_dir)
+    return counts.audit_counts(source, loaded, spec.key, source_cnt=written)
 
 
 def _daily(spark: SparkSession, tables_dir: str, spec: LoadSpec) -> DataFrame:

@@ -79,6 +79,17 @@ def ingest(
     )
 
 
+def ingest_counted(df: DataFrame, spec: LoadSpec, target: str, **options) -> int:
+    """:func:`ingest` that also returns the number of rows written.
+
+    The rows are counted by the write itself (``DataFrame.observe``), so the
+    source is not scanned a second time to count it.
+    """
+    obs = Observation(f"rows_{spec.table}")
+    ingest(df.observe(obs, F.count(F.lit(1)).alias("rows")), spec, target, **options)
+    return int(obs.get.get("rows", 0))
+
+
 def read_loaded(spark: SparkSession, target: str, spec: LoadSpec) -> DataFrame:
     """Read a loaded folder back with its declared schema (partition columns typed).
 
@@ -92,10 +103,18 @@ def read_loaded(spark: SparkSession, target: str, spec: LoadSpec) -> DataFrame:
 
 def load_table(spark: SparkSession, tables_dir: str, spec: LoadSpec, label: str | None = None) -> tuple[DataFrame, str]:
     """Append the raw table of ``spec`` into a fresh folder; return (source, folder)."""
+    source, target, _ = load_table_counted(spark, tables_dir, spec, label)
+    return source, target
+
+
+def load_table_counted(
+    spark: SparkSession, tables_dir: str, spec: LoadSpec, label: str | None = None
+) -> tuple[DataFrame, str, int]:
+    """Append the raw table of ``spec`` into a fresh folder; return (source, folder, rows written)."""
     source = read_table_file(spark, tables_dir, spec.table)
     target = new_run_folder(spark, label or spec.table)
-    ingest(source, spec, target)
-    return source, target
+    rows = ingest_counted(source, spec, target)
+    return source, target, rows
 
 
 def ingest_many(

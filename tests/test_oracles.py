@@ -115,3 +115,12 @@ def test_file_size_quantiles_within_rank_error(spark, tables_dir):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert sum(x <= v for x in values) / len(values) >= q - 0.01
             assert sum(x < v for x in values) / len(values) <= q + 0.01
+
+
+def test_audit_reads_the_source_once(spark, tables_dir):
+    from tests.helpers import plan_text
+
+    verdict = audits.audit_transactions(spark, tables_dir)
+    verdict.collect()
+    scans = [line for line in plan_text(verdict).splitlines() if "FileScan" in line]
+    assert scans and all("transactions.parquet" not in line for line in scans)
