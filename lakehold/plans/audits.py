@@ -168,13 +168,17 @@ def audit_messages(
     of the ``part`` column), so no message or task grows with the table.
     """
     label = spec.label
-    out_cnt = report_message(counts.row_count(output, "partition_cnt"), label)
+    # Both the row count and the duplicate list come from one per-key count, so
+    # the output's keys are scanned and shuffled once.
+    per_key = output.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("duplication_cnt"))
+    out_rows = per_key.agg(F.coalesce(F.sum("duplication_cnt"), F.lit(0)).cast("long").alias("partition_cnt"))
+    out_cnt = report_message(out_rows, label)
     if source_cnt is None:
         src_rows = counts.row_count(source, "source_cnt")
     else:
         src_rows = output.sparkSession.range(1).select(F.lit(source_cnt).cast("long").alias("source_cnt"))
     src_cnt = report_message(src_rows, label)
-    duplicates = counts.duplicate_keys(output, spec.key)
+    duplicates = per_key.where(F.col("duplication_cnt") > 1)
     if max_records:
         dups = report_message_parts(duplicates, label, spec.key, max_records)
     else:
