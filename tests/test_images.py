@@ -154,8 +154,9 @@ def test_relocate_in_spark_then_rerun_changes_nothing(spark, scratch):
     relocate(stored).write.parquet(os.path.join(scratch, "r1"))
     first = listing(out)
     relocate(stored).write.parquet(os.path.join(scratch, "r2"))
-    assert listing(out) == first == {k: v for k, v in TREE.items() if "/" not in k.split("/", 1)[-1] or k.count("/") <= 1
-                                     if v and not k.rsplit("/", 1)[-1].startswith(("_", "."))}
+    scanned = {"top.jpg", "010/0101.jpg", "010/a b.jpg", "010/n.txt", "010/UP.JPG"}
+    assert listing(out) == first == {k: TREE[k] for k in scanned}
+    assert set(listing(source)) == set(TREE) - scanned
     statuses = {r.status for r in spark.read.parquet(os.path.join(scratch, "r2")).collect()}
     assert statuses == {"moved"}
     tree = {r.rel_path: r.content_md5 for r in destination_tree(spark, out).collect()}
