@@ -2,7 +2,9 @@
 
 A *predictor factory* is a zero-argument callable returning a predictor,
 a callable from the file's bytes to a class label (any value; it is
-turned into text, ``None`` staying null). The factory runs once per
+turned into text, ``None`` staying null). A predictor that also has a
+``predict_many(list_of_bytes) -> list_of_labels`` method is called once
+per Arrow batch instead, which suits models that infer in batches. The factory runs once per
 task, so an expensive model or an HTTP session is set up once and reused
 for every file of the partition. Files travel to Python in Arrow batches
 of ``batch_rows`` rows, which bounds the memory held per batch when files
@@ -42,6 +44,19 @@ def as_label(value: Any) -> str | None:
     return str(value)
 
 
+def predict_contents(predict: Predictor, contents: pd.Series) -> list[str | None]:
+    """Labels for a batch of file contents; null content gives a null label."""
+    present = [(i, bytes(b)) for i, b in enumerate(contents) if b is not None]
+    labels: list[str | None] = [None] * len(contents)
+    many = getattr(predict, "predict_many", None)
+    answers = many([b for _, b in present]) if many is not None else [predict(b) for _, b in present]
+    if len(answers) != len(present):
+        raise ValueError(f"predictor returned {len(answers)} labels for {len(present)} files")
+    for (i, _), answer in zip(present, answers):
+        labels[i] = as_label(answer)
+    return labels
+
+
 def classify_files(
     files: DataFrame,
     make_predictor: PredictorFactory,
@@ -58,7 +73,7 @@ def classify_files(
     def predict_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         predict = make_predictor()
         for batch in batches:
-            labels = [None if b is None else as_label(predict(bytes(b))) for b in batch["content"]]
+            labels = predict_contents(predict, batch["content"])
             yield pd.DataFrame({"image_file": batch["path"], "predicted_class_index": labels})
 
     selected = files.select(F.col(path_col).alias("path"), F.col(content_col).alias("content"))
@@ -72,7 +87,7 @@ def predictor_udf(make_predictor: PredictorFactory):
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         fn = make_predictor()
         for contents in batches:
-            yield pd.Series([None if b is None else as_label(fn(bytes(b))) for b in contents], dtype=object)
+            yield pd.Series(predict_contents(fn, contents), dtype=object)
 
     return predict
 

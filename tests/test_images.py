@@ -175,3 +175,21 @@ def test_http_predictor_with_injected_transport():
     assert seen["url"] == "http://model.invalid/predict"
     assert b'name="file"' in seen["body"] and b"\x00bytes" in seen["body"]
     assert seen["ct"].startswith("multipart/form-data; boundary=")
+
+
+def test_batch_predictor_is_called_per_batch(spark, scratch):
+    source = build(scratch, TREE)
+    calls = spark.sparkContext.accumulator(0)
+
+    class BatchModel:
+        def __call__(self, content):
+            raise AssertionError("per-file call not expected")
+
+        def predict_many(self, contents):
+            calls.add(1)
+            return [len(c) % 10 for c in contents]
+
+    out = classify_files(binary_scan(spark, source).coalesce(1), BatchModel)
+    got = {r.image_file.rsplit("/", 1)[1]: r.predicted_class_index for r in out.collect()}
+    assert got == {"top.jpg": "1", "0101.jpg": "2", "a b.jpg": "2", "n.txt": "1", "UP.JPG": "3"}
+    assert calls.value == 1
