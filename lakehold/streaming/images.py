@@ -6,10 +6,10 @@ classified and moved as they arrive. Every micro-batch:
 1. classifies its files once and writes the batch's log to
    ``<log root>/predicted_images_log/<yyyyMMdd>/batch-<id>-<attempt>`` (a
    replayed batch writes a new attempt folder; nothing is deleted);
-2. reads back the logs of all batches so far and plans destinations from
-   them, so a file that arrives later and would share the destination of
-   an already routed file is caught: both are refused, and the earlier one
-   is moved back to where it came from;
+2. plans destinations from the batch's log and looks them up in the logs
+   of all batches so far, so a file that arrives later and would share the
+   destination of an already routed file is caught: both are refused, and
+   the earlier one is moved back to where it came from;
 3. moves the files of the batch that collide with nothing.
 
 Moves are idempotent and log rows are de-duplicated when planning, so a
@@ -29,20 +29,41 @@ from pyspark.sql import functions as F
 from lakehold.operators.classify import BatchRows, PredictorFactory, classify_files
 from lakehold.operators.relocate import relocate
 from lakehold.operators.writers import run_log_path
-from lakehold.plans.images import plan_routes, today
+from lakehold.functions.paths import route_destination
+from lakehold.plans.images import today
 from lakehold.sources.files import binary_stream
 
 
 def _route_batch(spark: SparkSession, log_glob: str, batch_log: str, out_root: str, report_dir: str) -> None:
-    everything = plan_routes(spark.read.parquet(log_glob))
-    batch_files = spark.read.parquet(batch_log).select("image_file")
+    """Route one batch's files, checking destinations against every batch so far.
+
+    Only history rows whose destination is used by this batch are kept (a
+    semi-join against the batch's destinations), so earlier batches are
+    scanned but never shuffled as a whole.
+    """
     root = out_root.rstrip("/") + "/"
-    current = everything.join(batch_files, on="image_file", how="left_semi")
-    earlier = everything.join(batch_files, on="image_file", how="left_anti")
-    forward = current.where(~F.col("collides")).select(
+
+    def with_destination(log: DataFrame) -> DataFrame:
+        return log.select(
+            "image_file", route_destination(None, "image_file", "predicted_class_index").alias("destination")
+        )
+
+    batch = with_destination(spark.read.parquet(batch_log)).distinct()
+    history = with_destination(spark.read.parquet(log_glob))
+    sharing = history.join(batch.select("destination").distinct(), on="destination", how="left_semi")
+    shared = (
+        sharing.groupBy("destination")
+        .agg(F.count_distinct("image_file").alias("files"))
+        .where(F.col("files") > 1)
+        .select("destination")
+    )
+    forward = batch.join(shared, on="destination", how="left_anti").select(
         F.col("image_file").alias("source"), F.concat(F.lit(root), "destination").alias("destination")
     )
-    back = earlier.where(F.col("collides")).select(
+    earlier = sharing.join(shared, on="destination", how="left_semi").join(
+        batch.select("image_file"), on="image_file", how="left_anti"
+    )
+    back = earlier.distinct().select(
         F.concat(F.lit(root), "destination").alias("source"), F.col("image_file").alias("destination")
     )
     relocate(forward.unionByName(back)).write.mode("error").parquet(report_dir)
