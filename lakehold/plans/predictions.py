@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakehold.functions.paths import route_destination
 from lakehold.sources.readers import read_table_file
 
+# Default root under which the routing plan places classified images.
 OUTPUT_ROOT = "s3a://lake-curated-demo/classified/"
 
 

@@ -11,8 +11,10 @@ from lakehold.operators import sketches
 from lakehold.operators.latest import latest_matching_file
 from lakehold.sources.readers import read_table_file
 
-IMAGES_ROOT = "s3a://lake-raw-demo/images/"
+# Key prefix under which the query service writes its result files.
 RESULTS_PREFIX = "logs/athena/"
+# The scan root of an image path: scheme, bucket and the bucket's top-level folder.
+SCAN_ROOT_PATTERN = r"^([^:/]+://[^/]*/[^/]*/)"
 
 
 def late_rows_report(spark: SparkSession, tables_dir: str, nightly_days: int = 1) -> DataFrame:
@@ -70,14 +72,21 @@ def approx_file_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
     return sketches.quantiles(files, ["name_prefix"], "length", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
-def scan_skip_reason(path: F.Column, length: F.Column, root: str = IMAGES_ROOT) -> F.Column:
-    """Why the one-level binary scan skips a file, or null when it reads it.
+def scan_root(path: F.Column) -> F.Column:
+    """The folder an image path was scanned from: ``<scheme>://<bucket>/<top folder>/``."""
+    return F.regexp_extract(path, SCAN_ROOT_PATTERN, 1)
+
+
+def scan_skip_reason(path: F.Column, length: F.Column, root: str | None = None) -> F.Column:
+    """Why the one-level binary scan of ``root`` skips a file, or null when it reads it.
 
     ``hidden`` (name starts with ``_`` or ``.``), else ``empty`` (0 bytes),
-    else ``too_deep`` (two or more folders below the root).
+    else ``too_deep`` (two or more folders below the root). Without
+    ``root`` each path's bucket top-level folder is its root.
     """
     name = file_name_of(path)
-    rel = F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 30))
+    root_col = scan_root(path) if root is None else F.lit(root)
+    rel = F.when(path.startswith(root_col) & (F.length(root_col) > 0), F.substr(path, F.length(root_col) + 1))
     depth = F.size(F.split(rel, "/")) - 1
     return (
         F.when(name.startswith("_") | name.startswith("."), F.lit("hidden"))
@@ -86,11 +95,12 @@ def scan_skip_reason(path: F.Column, length: F.Column, root: str = IMAGES_ROOT)
     )
 
 
-def scanned_rows(image_files: DataFrame, root: str = IMAGES_ROOT) -> DataFrame:
-    """Rows of a file listing that the one-level binary scan of ``root`` reads."""
-    return image_files.where(
-        F.col("path").startswith(root) & scan_skip_reason(F.col("path"), F.col("length"), root).isNull()
-    )
+def scanned_rows(image_files: DataFrame, root: str | None = None) -> DataFrame:
+    """Rows of a file listing that the one-level binary scan reads (see :func:`scan_skip_reason`)."""
+    path = F.col("path")
+    root_col = scan_root(path) if root is None else F.lit(root)
+    inside = path.startswith(root_col) & (F.length(root_col) > 0)
+    return image_files.where(inside & scan_skip_reason(path, F.col("length"), root).isNull())
 
 
 def unscanned_image_files(spark: SparkSession, tables_dir: str) -> DataFrame:
