@@ -93,12 +93,12 @@ def test_latest_per_key_ties_and_nulls(spark):
 def test_latest_matching_file(spark):
     t = datetime.datetime(2023, 1, 1)
     listing = spark.createDataFrame(
-        [("logs/athena/b.csv", t), ("logs/athena/a.csv", t), ("logs/athena/z.CSV", datetime.datetime(2024, 1, 1)),
-         ("logs/athena/tmp/c.csv.metadata", datetime.datetime(2024, 1, 1)), ("raw/x.csv", datetime.datetime(2025, 1, 1))],
+        [("results/q/b.csv", t), ("results/q/a.csv", t), ("results/q/z.CSV", datetime.datetime(2024, 1, 1)),
+         ("results/q/tmp/c.csv.metadata", datetime.datetime(2024, 1, 1)), ("raw/x.csv", datetime.datetime(2025, 1, 1))],
         "key string, last_modified timestamp",
     )
-    got = latest.latest_matching_file(listing, "logs/athena/", ".csv").collect()
-    assert [r.key for r in got] == ["logs/athena/a.csv"]
+    got = latest.latest_matching_file(listing, "results/q/", ".csv").collect()
+    assert [r.key for r in got] == ["results/q/a.csv"]
     none = latest.latest_matching_file(listing, "nothing/", ".csv").collect()
     assert none == []
 
