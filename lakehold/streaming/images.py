@@ -1,72 +1,85 @@
 """Streaming classify-and-route.
 
 New files in the source folder (directly in it or one folder below) are
-classified and moved as they arrive. Every micro-batch:
-
-1. classifies its files once and writes the batch's log to
-   ``<log root>/predicted_images_log/<yyyyMMdd>/batch-<id>-<attempt>`` (a
-   replayed batch writes a new attempt folder; nothing is deleted);
-2. plans destinations from the batch's log and looks them up in the logs
-   of all batches so far, so a file that arrives later and would share the
-   destination of an already routed file is caught: both are refused, and
-   the earlier one is moved back to where it came from;
-3. moves the files of the batch that collide with nothing.
-
-Moves are idempotent and log rows are de-duplicated when planning, so a
-batch replayed after a crash (same batch id, same files, recorded in the
-checkpoint) finishes without moving a file twice. The result after all
-batches equals one batch run over all files, provided the predictor gives
-a file the same class on every call.
+classified and moved as they arrive. Routing decisions are stateful:
+files are keyed by their destination ``<prefix>/<class>/<name>``, and the
+streaming state store remembers which files claimed each destination, so
+every micro-batch only touches the state of its own destinations (spread
+over the executors and kept in the checkpoint) instead of re-reading
+earlier batches. For each destination:
+
+- the first file to claim it is moved there;
+- when a later file claims it too, both are refused: the new one stays in
+  place and the earlier one is moved back to where it came from;
+- further claimants are refused as well.
+
+Each micro-batch writes its decisions once to a new folder under the
+checkpoint (the only evaluation of the predictions), then writes the
+batch's prediction log to ``<log root>/predicted_images_log/<yyyyMMdd>/
+batch-<id>-<attempt>`` and performs the moves, both read from the written
+decisions. Moves are idempotent, so a batch replayed after a crash (same
+batch id, same files, state restored from the checkpoint) finishes without
+moving a file twice. The result after all batches equals one batch run
+over all files, provided the predictor gives a file the same class on
+every call.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
+from lakehold.functions.paths import route_destination
 from lakehold.operators.classify import BatchRows, PredictorFactory, classify_files
 from lakehold.operators.relocate import relocate
 from lakehold.operators.writers import run_log_path
-from lakehold.functions.paths import route_destination
 from lakehold.plans.images import today
 from lakehold.sources.files import binary_stream
 
+DECISION_SCHEMA = "image_file string, predicted_class_index string, destination string, action string"
+CLAIMS_STATE_SCHEMA = "files array<string>"
 
-def _route_batch(spark: SparkSession, log_glob: str, batch_log: str, out_root: str, report_dir: str) -> None:
-    """Route one batch's files, checking destinations against every batch so far.
-
-    Only history rows whose destination is used by this batch are kept (a
-    semi-join against the batch's destinations), so earlier batches are
-    scanned but never shuffled as a whole.
-    """
-    root = out_root.rstrip("/") + "/"
 
-    def with_destination(log: DataFrame) -> DataFrame:
-        return log.select(
-            "image_file", route_destination(None, "image_file", "predicted_class_index").alias("destination")
-        )
+def decide_routes(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Decide the moves of one destination from this batch's claimants and the state.
 
-    batch = with_destination(spark.read.parquet(batch_log)).distinct()
-    history = with_destination(spark.read.parquet(log_glob))
-    sharing = history.join(batch.select("destination").distinct(), on="destination", how="left_semi")
-    shared = (
-        sharing.groupBy("destination")
-        .agg(F.count_distinct("image_file").alias("files"))
-        .where(F.col("files") > 1)
-        .select("destination")
-    )
-    forward = batch.join(shared, on="destination", how="left_anti").select(
-        F.col("image_file").alias("source"), F.concat(F.lit(root), "destination").alias("destination")
-    )
-    earlier = sharing.join(shared, on="destination", how="left_semi").join(
-        batch.select("image_file"), on="image_file", how="left_anti"
+    Actions: ``move`` (sole claimant), ``refuse`` (shared destination) and
+    ``return`` (an earlier sole claimant whose destination is now shared).
+    """
+    (destination,) = key
+    seen = list(state.get[0]) if state.exists else []
+    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("image_file")
+    new = rows[~rows["image_file"].isin(seen)]
+    if new.empty:
+        return
+    claimants = seen + list(new["image_file"])
+    state.update((claimants,))
+    out = new[["image_file", "predicted_class_index"]].assign(destination=destination)
+    if len(claimants) == 1:
+        yield out.assign(action="move")
+        return
+    decisions = [out.assign(action="refuse")]
+    if len(seen) == 1:
+        decisions.append(pd.DataFrame(
+            {"image_file": seen, "predicted_class_index": [None], "destination": [destination], "action": ["return"]}
+        ))
+    yield pd.concat(decisions, ignore_index=True)
+
+
+def routed_decisions(files: DataFrame, make_predictor: PredictorFactory) -> DataFrame:
+    """Streaming decisions for a stream of files: classify, then decide per destination."""
+    labels = classify_files(files, make_predictor)
+    routed = labels.withColumn(
+        "destination", route_destination(None, "image_file", "predicted_class_index")
     )
-    back = earlier.distinct().select(
-        F.concat(F.lit(root), "destination").alias("source"), F.col("image_file").alias("destination")
+    return routed.groupBy("destination").applyInPandasWithState(
+        decide_routes, DECISION_SCHEMA, CLAIMS_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    relocate(forward.unionByName(back)).write.mode("error").parquet(report_dir)
 
 
 def classify_and_route_stream(
@@ -85,23 +98,34 @@ def classify_and_route_stream(
     """Process the files that arrived since the last run, then stop (``availableNow``)."""
     run_date = run_date or today()
     reports = f"{checkpoint.rstrip('/')}/route-reports"
-    log_glob = f"{log_root.rstrip('/')}/predicted_images_log/*/batch-*"
+    root = out_root.rstrip("/") + "/"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         attempt = f"batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
-        batch_log = run_log_path(log_root, run_date, attempt)
-        labels = classify_files(batch, make_predictor)
-        with BatchRows(batch.sparkSession, batch_rows):
-            labels.write.mode("error").parquet(batch_log)
-        _route_batch(batch.sparkSession, log_glob, batch_log, out_root, f"{reports}/{attempt}")
-
-    query = (
-        binary_stream(spark, source_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+        batch.write.mode("error").parquet(f"{reports}/{attempt}/decisions")
+        decisions = session.read.parquet(f"{reports}/{attempt}/decisions")
+        claims = decisions.where(F.col("action") != "return")
+        claims.select("image_file", "predicted_class_index").write.mode("error").parquet(
+            run_log_path(log_root, run_date, attempt)
+        )
+        forward = decisions.where(F.col("action") == "move").select(
+            F.col("image_file").alias("source"), F.concat(F.lit(root), "destination").alias("destination")
+        )
+        back = decisions.where(F.col("action") == "return").select(
+            F.concat(F.lit(root), "destination").alias("source"), F.col("image_file").alias("destination")
+        )
+        relocate(forward.unionByName(back)).write.mode("error").parquet(f"{reports}/{attempt}/moves")
+
+    stream = routed_decisions(binary_stream(spark, source_dir, max_files_per_trigger), make_predictor)
+    with BatchRows(spark, batch_rows):
+        query = (
+            stream.writeStream.foreachBatch(per_batch)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
