@@ -42,7 +42,8 @@ from lakehold.plans.images import today
 from lakehold.sources.files import binary_stream
 
 DECISION_SCHEMA = "image_file string, predicted_class_index string, destination string, action string"
-CLAIMS_STATE_SCHEMA = "files array<string>"
+# Per destination: its first claimant and how many files have claimed it.
+CLAIMS_STATE_SCHEMA = "first_file string, claimants long"
 
 
 def decide_routes(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -50,25 +51,26 @@ def decide_routes(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterato
 
     Actions: ``move`` (sole claimant), ``refuse`` (shared destination) and
     ``return`` (an earlier sole claimant whose destination is now shared).
+    The file stream delivers each file once, so the state needs only the
+    first claimant and a count, whatever the number of claimants. A replayed
+    batch starts again from the state before it.
     """
     (destination,) = key
-    seen = list(state.get[0]) if state.exists else []
-    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("image_file")
-    new = rows[~rows["image_file"].isin(seen)]
+    first, claimed = state.get if state.exists else (None, 0)
+    new = pd.concat(list(batches), ignore_index=True).drop_duplicates("image_file")
     if new.empty:
         return
-    claimants = seen + list(new["image_file"])
-    state.update((claimants,))
+    total = claimed + len(new)
+    state.update((first if claimed else new["image_file"].iloc[0], total))
     out = new[["image_file", "predicted_class_index"]].assign(destination=destination)
-    if len(claimants) == 1:
+    if total == 1:
         yield out.assign(action="move")
         return
-    decisions = [out.assign(action="refuse")]
-    if len(seen) == 1:
-        decisions.append(pd.DataFrame(
-            {"image_file": seen, "predicted_class_index": [None], "destination": [destination], "action": ["return"]}
-        ))
-    yield pd.concat(decisions, ignore_index=True)
+    yield out.assign(action="refuse")
+    if claimed == 1:
+        yield pd.DataFrame(
+            {"image_file": [first], "predicted_class_index": [None], "destination": [destination], "action": ["return"]}
+        )
 
 
 def routed_decisions(files: DataFrame, make_predictor: PredictorFactory) -> DataFrame:
@@ -95,7 +97,11 @@ def classify_and_route_stream(
     max_files_per_trigger: int | None = None,
     timeout_s: float | None = None,
 ) -> None:
-    """Process the files that arrived since the last run, then stop (``availableNow``)."""
+    """Process the files that arrived since the last run, then stop (``availableNow``).
+
+    ``max_files_per_trigger`` bounds each micro-batch, and with it the rows
+    one destination's group can hold in a task.
+    """
     run_date = run_date or today()
     reports = f"{checkpoint.rstrip('/')}/route-reports"
     root = out_root.rstrip("/") + "/"

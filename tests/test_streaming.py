@@ -83,3 +83,30 @@ def test_streaming_classification_recovers_from_a_failed_batch(spark, scratch):
     run(length_mod_10)
     assert listing(out) == {"a.j/1/a.jpg": b"a", "top/3/top.jpg": b"abc", "b.j/2/b.jpg": b"bb"}
     assert set(listing(source)) == {"010/0101.jpg", "zzz/0101.jpg"}
+
+
+def test_three_claimants_over_three_batches(spark, scratch):
+    files = {"a/0101.jpg": b"ab", "b/0101.jpg": b"cd", "c/0101.jpg": b"ef", "a/x.jpg": b"x"}
+    staged = build(os.path.join(scratch, "staged"), files)
+    source, out = os.path.join(scratch, "in", "images"), os.path.join(scratch, "out")
+
+    def arrive(rel):
+        dst = os.path.join(source, rel)
+        os.makedirs(os.path.dirname(dst), exist_ok=True)
+        os.rename(os.path.join(staged, rel), dst)
+
+    def run():
+        classify_and_route_stream(spark, source, out, os.path.join(scratch, "logs"), os.path.join(scratch, "ckpt"),
+                                  length_mod_10, run_date="20230301", timeout_s=300)
+
+    arrive("a/0101.jpg")
+    arrive("a/x.jpg")
+    run()
+    assert listing(out) == {"010/2/0101.jpg": b"ab", "x.j/1/x.jpg": b"x"}
+    arrive("b/0101.jpg")
+    run()
+    assert listing(out) == {"x.j/1/x.jpg": b"x"}
+    arrive("c/0101.jpg")
+    run()
+    assert listing(out) == {"x.j/1/x.jpg": b"x"}
+    assert set(listing(source)) == {"a/0101.jpg", "b/0101.jpg", "c/0101.jpg"}
