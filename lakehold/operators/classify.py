@@ -6,9 +6,10 @@ turned into text, ``None`` staying null). A predictor that also has a
 ``predict_many(list_of_bytes) -> list_of_labels`` method is called once
 per Arrow batch instead, which suits models that infer in batches. The factory runs once per
 task, so an expensive model or an HTTP session is set up once and reused
-for every file of the partition. Files travel to Python in Arrow batches
-of ``batch_rows`` rows, which bounds the memory held per batch when files
-are large.
+for every file of the partition. Files travel to Python in Arrow batches,
+bounded by Spark's ``spark.sql.execution.arrow.maxBytesPerBatch`` and, in
+the jobs here, by ``batch_rows`` rows, so the memory held per batch stays
+small when files are large.
 """
 
 from __future__ import annotations
