@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import concurrent.futures
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,6 +152,11 @@ def audit_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def audit_catalog_tables(spark: SparkSession, table: str, source_table: str, keys: Sequence[str]) -> DataFrame:
+    """The load verdict for two catalog tables: the loaded ``table`` against ``source_table``."""
+    return counts.audit_counts(spark.table(source_table), spark.table(table), keys)
+
+
 def audit_messages(
     source: DataFrame,
     output: DataFrame,

@@ -188,6 +188,10 @@ def test_audit_queries_over_catalog_tables(spark, scratch):
     checks = table_checks(spark, "customers_checks_test", "customers_checks_source", "customer_id")
     assert checks["partition_cnt"].first()[0] == 4 and checks["source_cnt"].first()[0] == 4
     assert {tuple(r) for r in checks["duplicates"].collect()} == {("c1", 2), (None, 2)}
+    from lakehold.plans.audits import audit_catalog_tables
+
+    verdict = audit_catalog_tables(spark, "customers_checks_test", "customers_checks_source", ["customer_id"]).first()
+    assert (verdict.source_cnt, verdict.partition_cnt, verdict.duplicate_key_cnt, verdict.passed) == (4, 4, 2, False)
 
 
 def test_latest_file_under_a_folder(spark, scratch):
