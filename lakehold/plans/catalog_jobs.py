@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from lakehold.plans.audits import table_columns_ddl
 from lakehold.plans.loads import CUSTOMERS, load_table
-from lakehold.sources.catalog import create_external_table, recover_partitions, table_columns, table_partitions
+from lakehold.sources.catalog import (
+    DUPLICATES_SQL,
+    create_external_table,
+    recover_partitions,
+    table_columns,
+    table_partitions,
+    table_sql,
+)
 
 TABLE_PROPERTIES = {"classification": "parquet"}
 
@@ -39,7 +46,21 @@ def recover_partitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     declare_customers_table(spark, name, target)
     recover_partitions(spark, name)
     recover_partitions(spark, name)
-    return spark.table(name).groupBy("age").agg(F.count(F.lit(1)).alias("row_cnt"))
+    return table_sql(spark, "SELECT age, COUNT(*) AS row_cnt FROM IDENTIFIER(:t) GROUP BY age", t=name)
+
+
+def duplicate_customers_by_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The duplicate-key audit query run as SQL over the registered customers table.
+
+    Loads customers by age, declares the catalog table, recovers its
+    partitions and runs ``SELECT customer_id, COUNT(*) ... HAVING COUNT(*) > 1``
+    against the table name.
+    """
+    _, target = load_table(spark, tables_dir, CUSTOMERS)
+    name = _fresh_table_name()
+    declare_customers_table(spark, name, target)
+    recover_partitions(spark, name)
+    return table_sql(spark, DUPLICATES_SQL.format(key="`customer_id`"), t=name)
 
 
 def register_customers_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,6 +35,7 @@ CASES = [
     (catalog_jobs.create_external_table_job, catalog_jobs.CUSTOMERS_TABLE_COLUMNS_SQL),
     (catalog_jobs.recover_partitions_job, catalog_jobs.ROWS_PER_AGE_SQL),
     (catalog_jobs.register_customers_table, catalog_jobs.CUSTOMERS_TABLE_REGISTRATION_SQL),
+    (catalog_jobs.duplicate_customers_by_sql, audits.DUPLICATE_CUSTOMER_IDS_SQL),
     (reports.late_rows_report, reports.LATE_ROWS_PER_MONTH_SQL),
     (reports.heavy_hitter_articles, reports.ARTICLE_SHARES_OVER_ONE_PERCENT_SQL),
     (reports.unscanned_image_files, reports.UNSCANNED_FILES_SQL),
