@@ -22,6 +22,8 @@ Subpackages:
   file relocation).
 - ``plans``: end-to-end jobs over the lake's tables.
 - ``streaming``: incremental ingest and streaming classification.
+- ``workspace``: run folders under the session's checkpoint directory.
+- ``tuning``: session settings sized for the data a job reads.
 """
 
-__all__ = ["functions", "operators", "plans", "sources", "streaming", "workspace"]
+__all__ = ["functions", "operators", "plans", "sources", "streaming", "tuning", "workspace"]
