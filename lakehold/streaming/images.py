@@ -60,6 +60,11 @@ def decide_routes(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterato
     new = pd.concat(list(batches), ignore_index=True).drop_duplicates("image_file")
     if new.empty:
         return
+    parts = destination.split("/")
+    if len(parts) != 3 or parts[1] in ("", ".", ".."):
+        # The label cannot be a folder name: refuse rather than leave the output folder.
+        yield new[["image_file", "predicted_class_index"]].assign(destination=destination, action="refuse")
+        return
     total = claimed + len(new)
     state.update((first if claimed else new["image_file"].iloc[0], total))
     out = new[["image_file", "predicted_class_index"]].assign(destination=destination)

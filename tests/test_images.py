@@ -193,3 +193,18 @@ def test_batch_predictor_is_called_per_batch(spark, scratch):
     got = {r.image_file.rsplit("/", 1)[1]: r.predicted_class_index for r in out.collect()}
     assert got == {"top.jpg": "1", "0101.jpg": "2", "a b.jpg": "2", "n.txt": "1", "UP.JPG": "3"}
     assert calls.value == 1
+
+
+def test_labels_that_are_not_folder_names_are_refused(spark, scratch):
+    source = build(scratch, {"010/a.jpg": b"a", "010/b.jpg": b"bb", "010/c.jpg": b"ccc", "010/d.jpg": b"dddd"})
+    labels = {1: "../escape", 2: "x/y", 3: "..", 4: "ok"}
+
+    def labeller():
+        return lambda content: labels[len(content)]
+
+    out = os.path.join(scratch, "out")
+    routes = classify_and_route(spark, source, out, os.path.join(scratch, "logs"), labeller, run_id="r")
+    status = {r.image_file.rsplit("/", 1)[1]: r.status for r in routes.collect()}
+    assert status == {"a.jpg": "refused", "b.jpg": "refused", "c.jpg": "refused", "d.jpg": "moved"}
+    assert listing(out) == {"d.j/ok/d.jpg": b"dddd"}
+    assert not os.path.exists(os.path.join(scratch, "escape"))

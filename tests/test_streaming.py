@@ -110,3 +110,16 @@ def test_three_claimants_over_three_batches(spark, scratch):
     run()
     assert listing(out) == {"x.j/1/x.jpg": b"x"}
     assert set(listing(source)) == {"a/0101.jpg", "b/0101.jpg", "c/0101.jpg"}
+
+
+def test_streaming_refuses_labels_that_are_not_folder_names(spark, scratch):
+    source = build(os.path.join(scratch, "in"), {"010/a.jpg": b"a", "010/d.jpg": b"dddd"})
+    out = os.path.join(scratch, "out")
+
+    def labeller():
+        return lambda content: "../escape" if len(content) == 1 else "ok"
+
+    classify_and_route_stream(spark, source, out, os.path.join(scratch, "logs"), os.path.join(scratch, "ckpt"),
+                              labeller, run_date="20230301", timeout_s=300)
+    assert listing(out) == {"d.j/ok/d.jpg": b"dddd"}
+    assert set(listing(source)) == {"010/a.jpg"}
