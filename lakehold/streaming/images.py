@@ -99,7 +99,7 @@ def classify_and_route_stream(
     *,
     run_date: str | None = None,
     batch_rows: int | None = 64,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 10_000,
     timeout_s: float | None = None,
 ) -> None:
     """Process the files that arrived since the last run, then stop (``availableNow``).

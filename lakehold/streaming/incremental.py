@@ -30,7 +30,7 @@ def incremental_ingest(
     *,
     file_format: str = "csv",
     prepare: Callable[[DataFrame], DataFrame] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
     multi_line: bool = False,
     options: dict[str, str] | None = None,
     timeout_s: float | None = None,
@@ -38,7 +38,9 @@ def incremental_ingest(
     """Load the files of ``source_dir`` not loaded by earlier runs; return the batches run.
 
     ``prepare`` derives columns (for example year and month) before the
-    write. CSV drops are read with a header and the declared ``schema`` (no
+    write. ``max_files_per_trigger`` bounds each micro-batch, so a large
+    backlog is loaded in several bounded batches. CSV drops are read with a
+    header and the declared ``schema`` (no
     inference pass); quoted empty fields stay empty text, and
     ``multi_line`` allows newlines inside quoted fields.
     """

@@ -123,3 +123,14 @@ def test_streaming_refuses_labels_that_are_not_folder_names(spark, scratch):
                               labeller, run_date="20230301", timeout_s=300)
     assert listing(out) == {"d.j/ok/d.jpg": b"dddd"}
     assert set(listing(source)) == {"010/a.jpg"}
+
+
+def test_incremental_ingest_in_bounded_batches(spark, scratch):
+    watched, target, ckpt = (os.path.join(scratch, d) for d in ("in", "table", "ckpt"))
+    for i, day in enumerate(("2022-01-05", "2022-02-01", "2022-02-02")):
+        drop(watched, f"drop-{i}.csv", [f"{i},{day},c,0100,1.5,1,2022-03-01T02:00:00Z\n"] * (i + 1))
+    batches = incremental_ingest(spark, watched, target, ckpt, loads.TRANSACTIONS.schema, ("year", "month"),
+                                 prepare=loads.TRANSACTIONS.prepare, max_files_per_trigger=1, timeout_s=300)
+    assert batches == 3
+    back = loads.read_loaded(spark, target, loads.TRANSACTIONS)
+    assert collections.Counter((r.year, r.month) for r in back.collect()) == {(2022, 1): 1, (2022, 2): 5}
