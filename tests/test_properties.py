@@ -73,3 +73,41 @@ def test_rebalance_hint_reaches_the_write(spark):
     write_partitioned(df, target, ["g"])
     back = spark.read.parquet(target)
     assert back.count() == 3000 and back.where("g = 1").count() == 1000
+
+
+def reference_sales_date(text):
+    """Brute-force reading of a sales date: trim spaces, take a leading
+    YYYY-MM-DD naming a real day, optionally followed by 'T' or a space and anything."""
+    import datetime
+    import re
+
+    if text is None:
+        return None
+    m = re.match(r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ].*)?$", text.strip(" "))
+    if not m:
+        return None
+    try:
+        return datetime.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
+    except ValueError:
+        return None
+
+
+DATE_TEXT = st.builds(
+    lambda pad_l, y, mo, d, tail, pad_r: f"{pad_l}{y:04d}-{mo:02d}-{d:02d}{tail}{pad_r}",
+    st.sampled_from(["", " ", "  "]),
+    st.integers(1000, 9999),
+    st.integers(0, 13),
+    st.integers(0, 32),
+    st.sampled_from(["", "T14:03:00", " 10:00", "T", "x", "-01", "Z", "\t"]),
+    st.sampled_from(["", " ", "  "]),
+)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(DATE_TEXT | st.text(max_size=12) | st.none(), min_size=50, max_size=200))
+def test_sales_date_matches_brute_force(spark, texts):
+    from lakehold.functions.dates import sales_date
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(sales_date("t")).collect()]
+    assert got == [reference_sales_date(t) for t in texts]
