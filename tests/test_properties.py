@@ -111,3 +111,30 @@ def test_sales_date_matches_brute_force(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(sales_date("t")).collect()]
     assert got == [reference_sales_date(t) for t in texts]
+
+
+SEGMENT = st.text(alphabet=st.sampled_from(list("ab0_. -()%#é😀Ü")), min_size=1, max_size=6).filter(lambda s: "/" not in s)
+URI = st.builds(
+    lambda scheme, bucket, parts: f"{scheme}://{bucket}/" + "/".join(parts),
+    st.sampled_from(["s3a", "s3", "gs", "hdfs"]),
+    st.text(alphabet="abc-1", min_size=1, max_size=5),
+    st.lists(SEGMENT, min_size=1, max_size=4),
+)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(URI, st.sampled_from(["1", "12", None])), min_size=30, max_size=120))
+def test_path_parts_match_brute_force(spark, rows):
+    from lakehold.functions.paths import bucket_of, file_name_of, name_prefix_of, object_key_of, route_destination
+
+    df = spark.createDataFrame(rows, "p string, c string")
+    got = [tuple(r) for r in df.select(
+        bucket_of("p"), object_key_of("p"), file_name_of("p"), name_prefix_of("p"),
+        route_destination("s3a://out/root/", "p", "c"),
+    ).collect()]
+    want = []
+    for p, c in rows:
+        bucket, key = p.split("://", 1)[1].split("/", 1)
+        name = p.rsplit("/", 1)[1]
+        want.append((bucket, key, name, name[:3], f"s3a://out/root/{name[:3]}/{c if c is not None else 'None'}/{name}"))
+    assert got == want
