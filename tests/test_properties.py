@@ -138,3 +138,33 @@ def test_path_parts_match_brute_force(spark, rows):
         name = p.rsplit("/", 1)[1]
         want.append((bucket, key, name, name[:3], f"s3a://out/root/{name[:3]}/{c if c is not None else 'None'}/{name}"))
     assert got == want
+
+
+RUN = st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 3) | st.none(), st.integers(0, 50))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(RUN, min_size=1, max_size=40, unique_by=lambda r: r[2]))
+def test_latest_per_key_matches_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, "dag_id string, execution_date int, id int")
+    got = {r.dag_id: r.id for r in latest.latest_per_key(df, ["dag_id"], ["execution_date", "id"]).collect()}
+
+    def order(r):
+        return (r[1] is not None, r[1] if r[1] is not None else 0, r[2])
+
+    want = {}
+    for r in rows:
+        if r[0] not in want or order(r) > order(want[r[0]]):
+            want[r[0]] = r
+    assert got == {k: r[2] for k, r in want.items()}
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.sampled_from(["x", "y", None]), max_size=20), st.lists(st.sampled_from(["x", "z", None]), max_size=20))
+def test_reconcile_by_matches_brute_force(spark, source_keys, output_keys):
+    src = spark.createDataFrame([(k,) for k in source_keys], "k string")
+    out = spark.createDataFrame([(k,) for k in output_keys], "k string")
+    got = {r.k: (r.source_cnt, r.partition_cnt, r.diff, r.matches) for r in counts.reconcile_by(src, out, ["k"]).collect()}
+    s, o = collections.Counter(source_keys), collections.Counter(output_keys)
+    want = {k: (s[k], o[k], o[k] - s[k], o[k] == s[k]) for k in set(s) | set(o)}
+    assert got == want
