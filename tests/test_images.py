@@ -208,3 +208,21 @@ def test_labels_that_are_not_folder_names_are_refused(spark, scratch):
     assert status == {"a.jpg": "refused", "b.jpg": "refused", "c.jpg": "refused", "d.jpg": "moved"}
     assert listing(out) == {"d.j/ok/d.jpg": b"dddd"}
     assert not os.path.exists(os.path.join(scratch, "escape"))
+
+
+def test_storage_resolves_local_and_object_store_uris():
+    from pyarrow import fs
+
+    from lakehold.sources.files import qualified
+    from lakehold.workspace import local_path
+
+    storage = Storage()
+    client, path = storage.resolve("file:/tmp/x/images/010/a b.jpg")
+    assert isinstance(client, fs.LocalFileSystem) and path == "/tmp/x/images/010/a b.jpg"
+    assert storage.resolve("/tmp/y")[1] == "/tmp/y"
+    s3, key = storage.resolve("s3a://lake/images/010/a (1).jpg")
+    assert type(s3).__name__ == "S3FileSystem" and key == "lake/images/010/a (1).jpg"
+    assert storage.resolve("s3://lake/k")[0] is s3
+    assert local_path("file:///tmp/z") == "/tmp/z" and local_path("file:/tmp/z") == "/tmp/z"
+    assert qualified("/tmp/z") == "file:/tmp/z" and qualified("file:///tmp/z") == "file:/tmp/z"
+    assert qualified("s3a://b/k") == "s3a://b/k"
