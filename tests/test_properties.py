@@ -168,3 +168,24 @@ def test_reconcile_by_matches_brute_force(spark, source_keys, output_keys):
     s, o = collections.Counter(source_keys), collections.Counter(output_keys)
     want = {k: (s[k], o[k], o[k] - s[k], o[k] == s[k]) for k in set(s) | set(o)}
     assert got == want
+
+
+def test_hot_partition_value_is_split_over_several_writers(spark):
+    import glob
+
+    hot = spark.range(60000).select(
+        F.col("id"), F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 50).alias("g"),
+        F.sha2(F.col("id").cast("string"), 256).alias("pad"),
+    )
+    target = os.path.join(tempfile.mkdtemp(prefix="lakehold-prop-", dir="/tmp"), "out")
+    saved = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    try:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(256 << 10))
+        write_partitioned(hot.repartition(8), target, ["g"], max_rows_per_file=None)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", saved)
+    hot_files = glob.glob(os.path.join(target, "g=0", "*.parquet"))
+    cold_files = glob.glob(os.path.join(target, "g=7", "*.parquet"))
+    assert len(hot_files) > 1 and len(cold_files) == 1
+    expected = sum(1 for i in range(60000) if i % 3 == 0 or i % 50 == 0)
+    assert spark.read.parquet(target).where("g = 0").count() == expected
