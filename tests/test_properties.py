@@ -189,3 +189,19 @@ def test_hot_partition_value_is_split_over_several_writers(spark):
     assert len(hot_files) > 1 and len(cold_files) == 1
     expected = sum(1 for i in range(60000) if i % 3 == 0 or i % 50 == 0)
     assert spark.read.parquet(target).where("g = 0").count() == expected
+
+
+def test_collisions_with_a_hot_destination(spark):
+    from lakehold.operators.relocate import mark_collisions, shared_destinations
+
+    plan = spark.range(3000).select(
+        F.concat(F.lit("src/"), F.col("id").cast("string")).alias("source"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot/0/x.jpg"))
+        .when(F.col("id") == 1, F.lit("pair/1/y.jpg"))
+        .when(F.col("id") == 2, F.lit("pair/1/y.jpg"))
+        .otherwise(F.concat(F.lit("d/"), F.col("id").cast("string"))).alias("destination"),
+    )
+    marked = mark_collisions(plan)
+    assert marked.count() == 3000
+    assert marked.where("collides").count() == 1000 + 2
+    assert {tuple(r) for r in shared_destinations(plan).collect()} == {("hot/0/x.jpg", 1000), ("pair/1/y.jpg", 2)}
