@@ -16,6 +16,8 @@ from lakehold.workspace import new_run_folder, shared_root
 
 from tests.helpers import plan_text
 
+# A made-up articles drop: quoted commas, doubled quotes, a newline, trailing spaces, empty and
+# missing groups, repeated rows and non-ASCII text.
 ARTICLE_CSV = (
     'article_id,product_code,prod_name,product_type_name,product_group_name,colour_group_name,'
     'department_name,index_name,garment_group_name,detail_desc\n'
