@@ -63,7 +63,10 @@ def null_counts(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFr
             *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(columns)],
         )
         entries = F.array(
-            *[F.struct(F.lit(c).alias("column_name"), F.col(f"_null_{i}").alias("null_cnt")) for i, c in enumerate(columns)]
+            *[
+                F.struct(F.lit(c).alias("column_name"), F.col(f"_null_{i}").alias("null_cnt"))
+                for i, c in enumerate(columns)
+            ]
         )
         parts.append(
             agg.select(F.lit(table_name).alias("table_name"), F.inline(entries), "row_cnt")

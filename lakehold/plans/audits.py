@@ -9,7 +9,6 @@ team: a label, a newline and the result as a JSON array.
 
 from __future__ import annotations
 
-import concurrent.futures
 import uuid
 from collections.abc import Sequence
 
@@ -28,20 +27,12 @@ from lakehold.plans.loads import (
     ingest_counted,
     load_table_counted,
     read_loaded,
+    run_concurrently,
 )
 from lakehold.sources.catalog import create_external_table, recover_partitions
 from lakehold.sources.readers import read_table_file
 from lakehold.workspace import new_run_folder
 
-def run_concurrently(fn, items, max_parallel: int = 4) -> list:
-    """Apply ``fn`` to every item in threads, so independent Spark jobs run side by side.
-
-    Results keep the order of ``items``; an exception in one call is raised.
-    """
-    items = list(items)
-    with concurrent.futures.ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(items)))) as pool:
-        return list(pool.map(fn, items))
-
 
 RAW_TABLES = ("transactions", "customers", "articles", "image_files", "prediction_log", "object_listing", "dag_runs")
 
@@ -302,7 +293,8 @@ SELECT 'articles' AS table_name, 'article_id' AS column_name,
     CAST(count(*) FILTER (WHERE article_id IS NULL) AS BIGINT) AS null_cnt, CAST(count(*) AS BIGINT) AS row_cnt
 FROM articles
 UNION ALL SELECT 'customers', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL), count(*) FROM customers
-UNION ALL SELECT 'transactions', 'paymentnumber', count(*) FILTER (WHERE paymentnumber IS NULL), count(*) FROM transactions
+UNION ALL SELECT 'transactions', 'paymentnumber', count(*) FILTER (WHERE paymentnumber IS NULL), count(*)
+    FROM transactions
 UNION ALL SELECT 'transactions', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL), count(*) FROM transactions
 UNION ALL SELECT 'transactions', 'article_id', count(*) FILTER (WHERE article_id IS NULL), count(*) FROM transactions
 """

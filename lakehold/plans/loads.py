@@ -117,6 +117,16 @@ def load_table_counted(
     return source, target, rows
 
 
+def run_concurrently(fn, items, max_parallel: int = 4) -> list:
+    """Apply ``fn`` to every item in threads, so independent Spark jobs run side by side.
+
+    Results keep the order of ``items``; an exception in one call is raised.
+    """
+    items = list(items)
+    with concurrent.futures.ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(items)))) as pool:
+        return list(pool.map(fn, items))
+
+
 def ingest_many(
     spark: SparkSession,
     jobs: Sequence[tuple[str, DataFrame | Callable[[], DataFrame], LoadSpec, str]],
@@ -126,7 +136,8 @@ def ingest_many(
 
     ``jobs`` holds ``(table_name, source, spec, target)``, where ``source`` is a
     DataFrame or a function returning one (so a source that cannot even be
-    read counts as a failed load). The loads run as concurrent Spark jobs. Rows written are counted while writing with
+    read counts as a failed load). The loads run as concurrent Spark jobs.
+    Rows written are counted while writing with
     ``DataFrame.observe`` (no second pass). Returns one row per table:
     ``table_name, rows_written, status`` (``ok`` or ``failed``, with 0 rows
     for a failed load).
@@ -143,8 +154,7 @@ def ingest_many(
         except Exception:
             return name, 0, "failed"
 
-    with concurrent.futures.ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(jobs)))) as pool:
-        results = list(pool.map(run, jobs))
+    results = run_concurrently(run, jobs, max_parallel)
     return spark.createDataFrame(results, "table_name string, rows_written bigint, status string")
 
 
@@ -198,7 +208,9 @@ def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.option("header", "true").option("inferSchema", "true").parquet(path)
 
 
-def capped_file_write(spark: SparkSession, tables_dir: str, max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE) -> DataFrame:
+def capped_file_write(
+    spark: SparkSession, tables_dir: str, max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE
+) -> DataFrame:
     """Write transactions by sales channel with a per-file row cap; rows and files per partition.
 
     Files and their rows are read from the written folder through the
@@ -209,7 +221,8 @@ def capped_file_write(spark: SparkSession, tables_dir: str, max_rows_per_file: i
     write_partitioned(source, target, ["sales_channel_id"], max_rows_per_file=max_rows_per_file)
     schema = T.StructType([f for f in TRANSACTIONS_SCHEMA.fields if f.name != "sales_channel_id"]
                           + [T.StructField("sales_channel_id", T.IntegerType())])
-    written = spark.read.schema(schema).parquet(target).select("sales_channel_id", F.col("_metadata.file_path").alias("f"))
+    written = spark.read.schema(schema).parquet(target)
+    written = written.select("sales_channel_id", F.col("_metadata.file_path").alias("f"))
     per_file = written.groupBy("sales_channel_id", "f").agg(F.count(F.lit(1)).alias("n"))
     return per_file.groupBy("sales_channel_id").agg(
         F.sum("n").cast("long").alias("row_cnt"),

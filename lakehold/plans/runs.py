@@ -25,7 +25,8 @@ def latest_dag_run(spark: SparkSession, tables_dir: str, dag_id: str = "customer
 def latest_successful_run_per_dag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest successful run of every job that has one."""
     runs = read_table_file(spark, tables_dir, "dag_runs").where(F.col("state") == "success")
-    best = newest_rows(runs.select("dag_id", "execution_date", "id", "run_id", "end_date"), ["dag_id"], ["execution_date", "id"])
+    columns = runs.select("dag_id", "execution_date", "id", "run_id", "end_date")
+    best = newest_rows(columns, ["dag_id"], ["execution_date", "id"])
     return best.select("dag_id", "run_id", "execution_date", "end_date")
 
 
