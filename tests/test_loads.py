@@ -224,3 +224,31 @@ def counts_of(spark, source, output):
     from lakehold.operators.counts import audit_counts
 
     return audit_counts(source, output, ["paymentnumber"]).first()
+
+
+def test_daily_run_writes_chunked_duplicate_reports(spark, scratch, tables_dir):
+    import json
+
+    from lakehold.operators.counts import duplicate_keys
+    from lakehold.plans.audits import daily_run
+    from lakehold.sources import read_table_file
+
+    source = read_table_file(spark, tables_dir, "customers")
+    verdict = daily_run(
+        spark, source, loads.CUSTOMERS, os.path.join(scratch, "customers"), "customers_chunked_test",
+        os.path.join(scratch, "reports"), report_max_records=2,
+    ).first()
+    assert verdict.partition_cnt == source.count()
+    reports = spark.read.json(os.path.join(scratch, "reports")).collect()
+    counts_msgs = {r.check: json.loads(r.report.split("\n", 1)[1]) for r in reports if r.check != "duplicates"}
+    assert counts_msgs["partition_cnt"] == [{"partition_cnt": verdict.partition_cnt}]
+    assert counts_msgs["source_cnt"] == [{"source_cnt": verdict.source_cnt}]
+    parts = sorted((r.part, r.report) for r in reports if r.check == "duplicates")
+    records = [rec for _, text in parts for rec in json.loads(text.split("\n", 1)[1])]
+    assert all(len(json.loads(text.split("\n", 1)[1])) <= 2 for _, text in parts)
+    expected = sorted(
+        ({"customer_id": r.customer_id, "duplication_cnt": r.duplication_cnt}
+         for r in duplicate_keys(source, ["customer_id"]).collect()),
+        key=lambda d: (d["customer_id"] is not None, d["customer_id"] or ""),
+    )
+    assert records == expected
