@@ -1,6 +1,6 @@
 """Near-duplicate documents by fast similarity sketching.
 
-1. Every document's set of word shingles gets a sketch of ``COORDINATES`` values.
+1. Every document's set of word shingles gets a sketch of some hundred values.
    In each round all shingles are hashed into the coordinates; a coordinate keeps
    the first round's smallest value, and later rounds fill what is still empty.
    Two sketches agree in a coordinate about as often as the sets are similar.
@@ -16,15 +16,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehold.llm.components import components
+from lakehold.llm.components import components, follow, relabelled
 from lakehold.llm.text import BLANKS, ascii_lower, stored
 
-#: 25 bands of 4: sets with a similarity of 0.85 share no band once in 100 million times, at 0.8 twice in a million.
-BANDS, BAND_ROWS = 25, 4
-COORDINATES = BANDS * BAND_ROWS
+#: Bands of a sketch, and how often two sets right at the threshold may share none of them.
+BANDS, MISSED = 40, 1e-5
 #: Further leaders to try before pairs are listed; the pairs then cover whatever remains.
 MAX_LEADER_ROUNDS = 6
 #: Rows in an Arrow batch, so that batches of long texts stay small.
@@ -50,7 +49,7 @@ def shingle_set(words: np.ndarray, n: int) -> np.ndarray:
     return np.unique(h)
 
 
-def sketch(elements: np.ndarray, size: int = COORDINATES) -> np.ndarray:
+def sketch(elements: np.ndarray, size: int) -> np.ndarray:
     """The sketch of a non-empty set of hashes: ``size`` values, all filled.
 
     In the first ``size`` rounds each element falls into a hashed coordinate. Any that is still
@@ -68,9 +67,14 @@ def sketch(elements: np.ndarray, size: int = COORDINATES) -> np.ndarray:
     return out
 
 
-def bands(elements: np.ndarray) -> np.ndarray:
+def band_rows(percent: int) -> int:
+    """The most coordinates that a band can have without missing more links than ``MISSED``."""
+    return max(r for r in range(1, 33) if r == 1 or (1 - (percent / 100) ** r) ** BANDS <= MISSED)
+
+
+def bands(elements: np.ndarray, rows: int) -> np.ndarray:
     keys = np.arange(BANDS, dtype=np.uint64)
-    for column in sketch(elements).reshape(BANDS, BAND_ROWS).T:
+    for column in sketch(elements, BANDS * rows).reshape(BANDS, rows).T:
         keys = _mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
     return keys.view(np.int64)
 
@@ -86,11 +90,13 @@ def _lists(column: pa.ListArray) -> Iterator[np.ndarray]:
     return (values[i:j] for i, j in zip(offsets[:-1], offsets[1:], strict=True))
 
 
-def _sketches(n: int):
+def _sketches(n: int, percent: int):
+    rows = band_rows(percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(w, n) for w in _lists(batch["words"])]
-            keys = pa.array([bands(s) if len(s) else np.empty(0, np.int64) for s in sets], pa.list_(pa.int64()))
+            keys = pa.array([bands(s, rows) if len(s) else np.empty(0, np.int64) for s in sets], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch["id"], batch["digest"], pa.array([len(s) for s in sets], pa.int64()), keys], ["id", "digest", "n", "bands"])
 
     return run
@@ -123,7 +129,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     low = documents.select(F.col(key).cast("long").alias("id"), ascii_lower(F.col(text)).alias("low"))
     rows = low.select("id", F.md5(F.col("low").cast("binary")).alias("digest"), _word_hashes(F.col("low")).alias("words"))
-    table = stored(spark, rows.mapInArrow(_sketches(shingle_words), "id long, digest string, n long, bands array<long>"), "sketches")
+    table = stored(spark, rows.mapInArrow(_sketches(shingle_words, percent), "id long, digest string, n long, bands array<long>"), "sketches")
 
     # Equal texts stand for one document; only texts with shingles take part.
     full = table.where("n > 0 and id is not null")
@@ -144,11 +150,12 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     led = members.select("id", "n", F.col("leader.id").alias("leader"), F.col("leader.n").alias("m")).where(similar & (F.col("id") != F.col("leader")))
     tested = stored(spark, led.groupBy("id").agg(F.min("leader").alias("b")).select(F.col("id").alias("a"), "b"), "leaders")
-    links = confirm(tested)
-    groups = components(spark, links)
+    # Every document hooks to one smaller leader at most, so the links are pointers already.
+    groups = follow(spark, confirm(tested).select(F.col("a").alias("node"), F.col("b").alias("up")))
     for attempt in range(MAX_LEADER_ROUNDS):
         open_ = stored(spark, _open_buckets(members, groups), "open-buckets")
-        n_pairs, n_members = open_.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("k")).groupBy("bucket").agg(F.sum("k").alias("k"), F.sum(F.col("k") * F.col("k")).alias("kk")).agg(F.sum((F.col("k") * F.col("k") - F.col("kk")) / 2), F.sum("k")).first()
+        sizes = open_.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("k")).groupBy("bucket").agg(F.sum("k").alias("k"), F.sum(F.col("k") * F.col("k")).alias("kk"))
+        n_pairs, n_members = sizes.agg(F.sum((F.col("k") * F.col("k") - F.col("kk")) / 2), F.sum("k")).first()
         if not n_pairs or n_pairs <= 8 * n_members:
             break
         # Many members are outside their bucket's main group: compare each with another leader first.
@@ -160,16 +167,16 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         tested = tested.union(more)
         if found.isEmpty():
             break
-        links = links.union(found)
-        groups = components(spark, links)
+        groups = _merged(spark, groups, found)
+    else:
+        open_ = _open_buckets(members, groups)
     # What is left: all pairs between unconnected groups that share a bucket.
-    open_ = _open_buckets(members, groups)
     left = open_.select("bucket", F.col("id").alias("a"), "n", "component")
     right = open_.select("bucket", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
     rest = left.join(right, "bucket").where(similar & (F.col("a") > F.col("b")) & (F.col("component") != F.col("other"))).select("a", "b").distinct()
     found = confirm(rest.join(tested, ["a", "b"], "left_anti"))
     if not found.isEmpty():
-        groups = components(spark, links.union(found))
+        groups = _merged(spark, groups, found)
 
     labelled = firsts.join(groups.withColumnRenamed("node", "first"), "first", "left").select("digest", F.coalesce("component", "first").alias("component"))
     out = table.select("id", "n", F.when(F.col("id").isNotNull() & (F.col("n") > 0), F.col("digest")).alias("digest")).join(labelled, "digest", "left")
@@ -177,6 +184,14 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     return out.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
+def _merged(spark: SparkSession, groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after further links between them."""
+    joined = components(spark, relabelled(links, groups))
+    above = joined.select(F.col("node").alias("component"), F.col("component").alias("up"))
+    moved = groups.join(above, "component", "left").select("node", F.coalesce("up", "component").alias("component"))
+    return stored(spark, moved.union(joined), "groups")
+
+
 def _open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of buckets that hold more than one unconnected group, with their groups."""
     own = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", "n", F.coalesce("component", "id").alias("component"))
