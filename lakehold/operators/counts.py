@@ -117,17 +117,13 @@ def reconcile_counts(source: DataFrame, outputs: Mapping[str, DataFrame], label:
     return _with_verdict(counts)
 
 
-def audit_counts(
-    source: DataFrame, output: DataFrame, keys: Sequence[str], source_cnt: int | None = None
-) -> DataFrame:
+def audit_counts(source: DataFrame, output: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The load verdict: one row of source_cnt, partition_cnt, diff, matches,
     duplicate_key_cnt and passed.
 
     ``duplicate_key_cnt`` counts distinct key values (null as one value) in
     more than one output row. The output is scanned once: its row count is
-    the sum of the per-key counts. When the load already counted the source
-    rows it wrote, pass that number as ``source_cnt`` and the source is not
-    scanned again. Equal counts can hide one lost and one doubled row, so
+    the sum of the per-key counts. Equal counts can hide one lost and one doubled row, so
     ``passed`` needs both checks.
     """
     per_key = output.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
@@ -136,10 +132,7 @@ def audit_counts(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("partition_cnt"),
         F.count_if(F.col("_n") > 1).cast("long").alias("duplicate_key_cnt"),
     )
-    if source_cnt is None:
-        src_rows = source.agg(F.count(F.lit(1)).cast("long").alias("source_cnt"))
-    else:
-        src_rows = output.sparkSession.range(1).select(F.lit(source_cnt).cast("long").alias("source_cnt"))
+    src_rows = source.agg(F.count(F.lit(1)).cast("long").alias("source_cnt"))
     src_side = src_rows.select(
         "source_cnt", F.lit(0).cast("long").alias("partition_cnt"), F.lit(0).cast("long").alias("duplicate_key_cnt")
     )

@@ -9,6 +9,7 @@ team: a label, a newline and the result as a JSON array.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -24,8 +25,8 @@ from lakehold.plans.loads import (
     SPECS,
     TRANSACTIONS,
     LoadSpec,
-    ingest_counted,
-    load_table_counted,
+    ingest,
+    load_table,
     read_loaded,
     run_concurrently,
 )
@@ -33,6 +34,7 @@ from lakehold.sources.catalog import create_external_table, recover_partitions
 from lakehold.sources.readers import read_table_file
 from lakehold.workspace import new_run_folder
 
+LOG = logging.getLogger(__name__)
 
 RAW_TABLES = ("transactions", "customers", "articles", "image_files", "prediction_log", "object_listing", "dag_runs")
 
@@ -104,11 +106,11 @@ def result_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_load(spark: SparkSession, tables_dir: str, spec: LoadSpec) -> DataFrame:
     """Load one raw table into a fresh partitioned folder and audit it against its source.
 
-    The source rows are counted by the load's own write, so the source is
-    read once.
+    The source is counted in a scan of its own, which reads no column: a count
+    taken while writing can be too high when Spark repeats a lost stage.
     """
-    source, target, written = load_table_counted(spark, tables_dir, spec)
-    return counts.audit_counts(source, read_loaded(spark, target, spec), spec.key, source_cnt=written)
+    source, target = load_table(spark, tables_dir, spec)
+    return counts.audit_counts(source, read_loaded(spark, target, spec), spec.key)
 
 
 def audit_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,6 +137,7 @@ def audit_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
             verdict = audit_load(spark, tables_dir, SPECS[name]).first()
             return (name, *[verdict[c] for c in AUDIT_COLUMNS])
         except Exception:
+            LOG.exception("the audit of %s failed", name)
             return (name, None, None, None, None, None, False)
 
     rows = run_concurrently(audit_one, ["articles", "customers", "transactions"])
@@ -153,7 +156,6 @@ def audit_messages(
     output: DataFrame,
     spec: LoadSpec,
     max_records: int | None = None,
-    source_cnt: int | None = None,
 ) -> DataFrame:
     """The report messages of one audit: (check, report) rows.
 
@@ -170,11 +172,7 @@ def audit_messages(
     per_key = output.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("duplication_cnt"))
     out_rows = per_key.agg(F.coalesce(F.sum("duplication_cnt"), F.lit(0)).cast("long").alias("partition_cnt"))
     out_cnt = report_message(out_rows, label)
-    if source_cnt is None:
-        src_rows = counts.row_count(source, "source_cnt")
-    else:
-        src_rows = output.sparkSession.range(1).select(F.lit(source_cnt).cast("long").alias("source_cnt"))
-    src_cnt = report_message(src_rows, label)
+    src_cnt = report_message(counts.row_count(source, "source_cnt"), label)
     duplicates = per_key.where(F.col("duplication_cnt") > 1)
     if max_records:
         dups = report_message_parts(duplicates, label, spec.key, max_records)
@@ -191,10 +189,10 @@ def audit_messages(
 def audit_reports_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report messages of the three loads: one row per (table_name, check)."""
     specs = (ARTICLES, CUSTOMERS, TRANSACTIONS)
-    loaded = run_concurrently(lambda spec: load_table_counted(spark, tables_dir, spec), specs)
+    loaded = run_concurrently(lambda spec: load_table(spark, tables_dir, spec), specs)
     parts = []
-    for spec, (source, target, written) in zip(specs, loaded):
-        msgs = audit_messages(source, read_loaded(spark, target, spec), spec, source_cnt=written)
+    for spec, (source, target) in zip(specs, loaded):
+        msgs = audit_messages(source, read_loaded(spark, target, spec), spec)
         parts.append(msgs.select(F.lit(spec.table).alias("table_name"), "check", "report"))
     out = parts[0]
     for p in parts[1:]:
@@ -220,19 +218,20 @@ def daily_run(
 
     Appends the drop partitioned by the spec's columns, declares the
     catalog table over the folder if missing, recovers its partitions,
-    audits the table against the source on the spec's key, and writes the
+    audits the table against the source on the spec's key (both as a whole: give
+    all rows loaded so far as the source, or start a new table for a drop), and writes the
     three report messages as JSON lines to ``reports_dir`` (a new folder for
     every run; an existing one is never replaced). Returns the
     audit verdict, counted through the catalog table.
     """
-    written = ingest_counted(source, spec, target)
+    ingest(source, spec, target)
     create_external_table(
         spark, table, table_columns_ddl(spec), target, list(spec.partition_by), {"classification": "parquet"}
     )
     recover_partitions(spark, table)
     loaded = spark.table(table)
-    audit_messages(source, loaded, spec, report_max_records, source_cnt=written).write.mode("error").json(reports_dir)
-    return counts.audit_counts(source, loaded, spec.key, source_cnt=written)
+    audit_messages(source, loaded, spec, report_max_records).write.mode("error").json(reports_dir)
+    return counts.audit_counts(source, loaded, spec.key)
 
 
 def _daily(spark: SparkSession, tables_dir: str, spec: LoadSpec) -> DataFrame:

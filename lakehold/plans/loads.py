@@ -9,20 +9,25 @@ the catalog registration and the audit, so the three never disagree.
 from __future__ import annotations
 
 import concurrent.futures
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakehold.functions.dates import with_year_month
 from lakehold.operators.writers import DEFAULT_MAX_ROWS_PER_FILE, write_partitioned
-from lakehold.sources.readers import read_table_file
+from lakehold.sources.readers import read_csv, read_table_file
 from lakehold.sources.schemas import ARTICLES_SCHEMA, CUSTOMERS_SCHEMA, TRANSACTIONS_SCHEMA
 from lakehold.workspace import new_run_folder
 
 
+LOG = logging.getLogger(__name__)
+
+
 @dataclass(frozen=True)
 class LoadSpec:
     table: str
@@ -79,15 +84,14 @@ def ingest(
     )
 
 
-def ingest_counted(df: DataFrame, spec: LoadSpec, target: str, **options) -> int:
-    """:func:`ingest` that also returns the number of rows written.
+def load_csv_drop(spark: SparkSession, path: str, spec: LoadSpec, target: str, **options) -> DataFrame:
+    """Load a CSV drop, read with the spec's schema, into ``target``; returns the source rows.
 
-    The rows are counted by the write itself (``DataFrame.observe``), so the
-    source is not scanned a second time to count it.
+    Options are those of :func:`ingest`. Only drops with free text are parsed multi-line.
     """
-    obs = Observation(f"rows_{spec.table}")
-    ingest(df.observe(obs, F.count(F.lit(1)).alias("rows")), spec, target, **options)
-    return int(obs.get.get("rows", 0))
+    source = read_csv(spark, path, spec.schema, multi_line=spec.multiline_csv)
+    ingest(source, spec, target, **options)
+    return source
 
 
 def read_loaded(spark: SparkSession, target: str, spec: LoadSpec) -> DataFrame:
@@ -103,18 +107,20 @@ def read_loaded(spark: SparkSession, target: str, spec: LoadSpec) -> DataFrame:
 
 def load_table(spark: SparkSession, tables_dir: str, spec: LoadSpec, label: str | None = None) -> tuple[DataFrame, str]:
     """Append the raw table of ``spec`` into a fresh folder; return (source, folder)."""
-    source, target, _ = load_table_counted(spark, tables_dir, spec, label)
+    source = read_table_file(spark, tables_dir, spec.table)
+    target = new_run_folder(spark, label or spec.table)
+    ingest(source, spec, target)
     return source, target
 
 
-def load_table_counted(
-    spark: SparkSession, tables_dir: str, spec: LoadSpec, label: str | None = None
-) -> tuple[DataFrame, str, int]:
-    """Append the raw table of ``spec`` into a fresh folder; return (source, folder, rows written)."""
-    source = read_table_file(spark, tables_dir, spec.table)
-    target = new_run_folder(spark, label or spec.table)
-    rows = ingest_counted(source, spec, target)
-    return source, target, rows
+def loaded_rows(spark: SparkSession, target: str, spec: LoadSpec) -> int:
+    """Rows in a loaded folder, from its files' footers; 0 where nothing was loaded yet."""
+    try:
+        return read_loaded(spark, target, spec).count()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
 
 
 def run_concurrently(fn, items, max_parallel: int = 4) -> list:
@@ -137,21 +143,21 @@ def ingest_many(
     ``jobs`` holds ``(table_name, source, spec, target)``, where ``source`` is a
     DataFrame or a function returning one (so a source that cannot even be
     read counts as a failed load). The loads run as concurrent Spark jobs.
-    Rows written are counted while writing with
-    ``DataFrame.observe`` (no second pass). Returns one row per table:
+    Rows written are counted in the target after the load, less those that were
+    there before. Returns one row per table:
     ``table_name, rows_written, status`` (``ok`` or ``failed``, with 0 rows
     for a failed load).
     """
 
     def run(item):
         name, source, spec, target = item
-        obs = Observation(f"load_{name}")
         try:
             df = source() if callable(source) else source
-            observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-            ingest(observed, spec, target)
-            return name, int(obs.get["rows"]), "ok"
+            before = loaded_rows(spark, target, spec)
+            ingest(df, spec, target)
+            return name, loaded_rows(spark, target, spec) - before, "ok"
         except Exception:
+            LOG.exception("the load of %s failed", name)
             return name, 0, "failed"
 
     results = run_concurrently(run, jobs, max_parallel)

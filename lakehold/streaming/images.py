@@ -127,6 +127,10 @@ def classify_and_route_stream(
             F.concat(F.lit(root), "destination").alias("source"), F.col("image_file").alias("destination")
         )
         relocate(forward.unionByName(back)).write.mode("error").parquet(f"{reports}/{attempt}/moves")
+        failed = session.read.parquet(f"{reports}/{attempt}/moves").where("status = 'failed'")
+        if (first := failed.first()) is not None:
+            # The batch isn't committed, so the next run repeats it; moves that succeeded stay as they are.
+            raise OSError(f"{failed.count()} files could not be moved, such as {first.source}: {first.error}")
 
     stream = routed_decisions(binary_stream(spark, source_dir, max_files_per_trigger), make_predictor)
     with BatchRows(spark, batch_rows):

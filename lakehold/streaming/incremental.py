@@ -34,6 +34,7 @@ def incremental_ingest(
     multi_line: bool = False,
     options: dict[str, str] | None = None,
     timeout_s: float | None = None,
+    max_file_age: str = "36500d",
 ) -> int:
     """Load the files of ``source_dir`` not loaded by earlier runs; return the batches run.
 
@@ -43,8 +44,12 @@ def incremental_ingest(
     header and the declared ``schema`` (no
     inference pass); quoted empty fields stay empty text, and
     ``multi_line`` allows newlines inside quoted fields.
+
+    The driver remembers the files it has seen for ``max_file_age``, counted
+    back from the newest one; older files are ignored. Set it to the age that
+    drops can have, so that this memory stays bounded.
     """
-    reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", max_file_age)
     if file_format == "csv":
         reader = reader.option("header", "true").option("multiLine", str(multi_line).lower()).option("escape", '"')
         reader = reader.option("nullValue", "\u0000")
@@ -55,6 +60,9 @@ def incremental_ingest(
     stream = reader.load(source_dir)
     if prepare is not None:
         stream = prepare(stream)
+    if partition_by:
+        stream = stream.repartition(*partition_by)  # one file for each partition value and micro-batch
+    before = _last_batch(spark, checkpoint)
     writer = (
         stream.writeStream.format("parquet")
         .option("path", target)
@@ -71,5 +79,13 @@ def incremental_ingest(
         raise TimeoutError(f"incremental load of {source_dir} did not finish in {timeout_s} s")
     if query.exception() is not None:
         raise query.exception()
-    progress = query.recentProgress
-    return sum(1 for p in progress if p.get("numInputRows", 0) > 0) if progress else 0
+    return _last_batch(spark, checkpoint) - before
+
+
+def _last_batch(spark: SparkSession, checkpoint: str) -> int:
+    """The number of the last committed batch, from 0; -1 before the first."""
+    jvm = spark._jvm
+    commits = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/commits")
+    fs = commits.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(commits)] if fs.exists(commits) else []
+    return max((int(n) for n in names if n.isdigit()), default=-1)

@@ -1,10 +1,9 @@
 """Session settings sized for the data a job reads.
 
-``recommended_settings`` derives shuffle and split sizes from the input
-volume and the cluster's cores, so tasks stay near a target size (about
-128 MiB of input, 200 MiB per shuffle partition) whether a run reads a
-few megabytes or a hundred terabytes; adaptive execution then coalesces
-small shuffle partitions and splits skewed ones at run time.
+Input splits grow with the input, so that a run has a few waves of tasks
+whether it reads megabytes or a hundred terabytes. Shuffles are sized by the
+bytes that are shuffled, which for loads and audits are far fewer than those
+read; adaptive execution coalesces small partitions and splits skewed ones.
 """
 
 from __future__ import annotations
@@ -14,12 +13,15 @@ import math
 MIB = 1 << 20
 
 
-def recommended_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
-    """Spark SQL settings for a job reading about ``input_bytes`` on ``total_cores`` cores."""
-    shuffle_target = 200 * MIB
-    partitions = max(total_cores, math.ceil(input_bytes / shuffle_target))
-    # Round up to a multiple of the cores so the last wave of tasks is full.
-    partitions = math.ceil(partitions / total_cores) * total_cores
+def recommended_settings(input_bytes: int, total_cores: int, shuffled_bytes: int | None = None) -> dict[str, str]:
+    """Spark SQL settings for a job reading about ``input_bytes`` on ``total_cores`` cores.
+
+    ``shuffled_bytes`` is what its largest shuffle moves, by default a tenth of the input.
+    """
+    shuffled = input_bytes // 10 if shuffled_bytes is None else shuffled_bytes
+    # A multiple of the cores, so that the last wave of tasks is full.
+    partitions = max(1, math.ceil(shuffled / (512 * MIB) / total_cores)) * total_cores
+    split = min(1024 * MIB, max(128 * MIB, input_bytes // (16 * total_cores)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -27,7 +29,7 @@ def recommended_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * MIB),
         "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": str(128 * MIB),
+        "spark.sql.files.maxPartitionBytes": str(split),
         # Moving files has side effects; two attempts of one task must never run at once.
         "spark.speculation": "false",
     }

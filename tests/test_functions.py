@@ -115,7 +115,11 @@ def test_recommended_settings_scale_with_input():
     small = recommended_settings(50 << 20, 8)
     huge = recommended_settings(100 << 40, 8000)
     assert small["spark.sql.shuffle.partitions"] == "8"
-    assert int(huge["spark.sql.shuffle.partitions"]) >= (100 << 40) // (200 << 20)
+    # Tasks of 1 GiB at most, and shuffle blocks of over 1 KiB for a tenth of the input.
+    maps = (100 << 40) // int(huge["spark.sql.files.maxPartitionBytes"])
+    assert maps <= 16 * 8000 and (10 << 40) // (maps * int(huge["spark.sql.shuffle.partitions"])) > 1024
+    more = recommended_settings(100 << 40, 8000, shuffled_bytes=100 << 40)
+    assert int(more["spark.sql.shuffle.partitions"]) > 8 * int(huge["spark.sql.shuffle.partitions"])
     assert int(huge["spark.sql.shuffle.partitions"]) % 8000 == 0
     assert huge["spark.speculation"] == "false" and huge["spark.sql.adaptive.enabled"] == "true"
 

@@ -118,10 +118,10 @@ def test_file_size_quantiles_within_rank_error(spark, tables_dir):
             assert sum(x < v for x in values) / len(values) <= q + 0.01
 
 
-def test_audit_reads_the_source_once(spark, tables_dir):
+def test_audit_counts_the_source_without_its_columns(spark, tables_dir):
     from tests.helpers import plan_text
 
     verdict = audits.audit_transactions(spark, tables_dir)
     verdict.collect()
-    scans = [line for line in plan_text(verdict).splitlines() if "FileScan" in line]
-    assert scans and all("transactions.parquet" not in line for line in scans)
+    scans = [line for line in plan_text(verdict).splitlines() if "FileScan" in line and "transactions.parquet" in line]
+    assert scans and all("FileScan parquet []" in line or "ReadSchema: struct<>" in line for line in scans)
