@@ -9,7 +9,9 @@ from lakehold.functions.dates import sales_date, utc_date, with_year_month
 from lakehold.functions.paths import bucket_of, file_name_of, name_prefix_of, object_key_of
 from lakehold.operators import sketches
 from lakehold.operators.latest import latest_matching_file
+from lakehold.plans.loads import DATED_TRANSACTIONS_CTE
 from lakehold.sources.readers import read_table_file
+from lakehold.workspace import new_run_folder
 
 # Key prefix under which the query service writes its result files.
 RESULTS_PREFIX = "logs/athena/"
@@ -187,3 +189,56 @@ SELECT key, last_modified, size FROM object_listing
 WHERE starts_with(key, 'logs/athena/') AND ends_with(key, '.csv')
 ORDER BY last_modified DESC, key ASC LIMIT 1
 """
+
+
+def orphan_customer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sales month: all transactions rows, those whose customer is unknown, and how many such customers.
+
+    Transactions are counted per customer and month before the join, so a frequent customer
+    is one row of it. A null ``customer_id`` refers to nobody and is no orphan.
+    """
+    sales = with_year_month(read_table_file(spark, tables_dir, "transactions").select("t_dat", "customer_id"))
+    known = read_table_file(spark, tables_dir, "customers").select("customer_id").where("customer_id is not null").distinct()
+    per_customer = sales.groupBy("year", "month", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+    joined = per_customer.join(known.withColumn("known", F.lit(True)), "customer_id", "left")
+    orphan = F.col("customer_id").isNotNull() & F.col("known").isNull()
+    return joined.groupBy("year", "month").agg(
+        F.sum("n").alias("row_cnt"),
+        F.sum(F.when(orphan, F.col("n")).otherwise(0)).alias("orphan_cnt"),
+        F.count_if(orphan).alias("orphan_customer_cnt"),
+    )
+
+
+def monthly_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, revenue and buyers per month, product group and channel, written as a table for dashboards.
+
+    Re-delivered rows (equal in every column) count once. An article with several group names
+    takes the least of them.
+    """
+    sales = with_year_month(read_table_file(spark, tables_dir, "transactions").distinct())
+    groups = read_table_file(spark, tables_dir, "articles").groupBy("article_id").agg(F.min("product_group_name").alias("product_group_name"))
+    keys = ["year", "month", "product_group_name", "sales_channel_id"]
+    report = sales.join(groups, "article_id", "left").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("sale_cnt"), F.sum("price").alias("revenue"), F.countDistinct("customer_id").alias("customer_cnt")
+    )
+    target = new_run_folder(spark, "monthly-sales")
+    report.write.parquet(target)
+    return spark.read.schema(report.schema).parquet(target)
+
+
+ORPHANS_PER_MONTH_SQL = f"""WITH {DATED_TRANSACTIONS_CTE},
+marked AS (
+    SELECT *, customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL) AS orphan
+    FROM with_parts)
+SELECT year, month, CAST(count(*) AS BIGINT) AS row_cnt, CAST(count(*) FILTER (WHERE orphan) AS BIGINT) AS orphan_cnt,
+    CAST(count(DISTINCT customer_id) FILTER (WHERE orphan) AS BIGINT) AS orphan_customer_cnt
+FROM marked GROUP BY year, month
+"""
+
+MONTHLY_SALES_SQL = f"""WITH {DATED_TRANSACTIONS_CTE},
+sales AS (SELECT DISTINCT * FROM with_parts),
+names AS (SELECT article_id, min(product_group_name) AS product_group_name FROM articles GROUP BY article_id)
+SELECT year, month, product_group_name, sales_channel_id, CAST(count(*) AS BIGINT) AS sale_cnt,
+    sum(price) AS revenue, CAST(count(DISTINCT customer_id) AS BIGINT) AS customer_cnt
+FROM sales LEFT JOIN names USING (article_id) GROUP BY ALL
+"""
