@@ -156,7 +156,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         open_ = stored(spark, _open_buckets(members, groups), "open-buckets")
         sizes = open_.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("k")).groupBy("bucket").agg(F.sum("k").alias("k"), F.sum(F.col("k") * F.col("k")).alias("kk"))
         n_pairs, n_members = sizes.agg(F.sum((F.col("k") * F.col("k") - F.col("kk")) / 2), F.sum("k")).first()
-        if not n_pairs or n_pairs <= 8 * n_members:
+        if not n_pairs or n_pairs <= n_members:
             break
         # Many members are outside their bucket's main group: compare each with another leader first.
         order = F.xxhash64("id", F.lit(attempt))
