@@ -5,13 +5,15 @@
    the first round's smallest value, and later rounds fill what is still empty.
    Two sketches agree in a coordinate about as often as the sets are similar.
 2. Bands of coordinates are bucket keys; documents that share a bucket are candidates.
-3. Links are confirmed on the full shingle sets. A bucket doesn't give all its pairs:
-   first every document is compared with one leader of its buckets. Only buckets that
-   then still hold several unconnected groups give pairs, and only between the groups.
+3. Links are confirmed on the full shingle sets. A bucket doesn't give all its pairs: its
+   members are compared with one document at the centre of the group. What that leaves
+   apart differs from the centre by more than the threshold, so two such documents can
+   only be linked if they share some of their differences. Those are the pairs to confirm.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,13 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehold.llm.components import components, follow, relabelled
+from lakehold.llm.components import components, relabelled
 from lakehold.llm.text import BLANKS, ascii_lower, stored
 
 #: Bands of a sketch, and how often two sets right at the threshold may share none of them.
 BANDS, MISSED = 40, 1e-5
-#: Further leaders to try before pairs are listed; the pairs then cover whatever remains.
-MAX_LEADER_ROUNDS = 6
 #: Rows in an Arrow batch, so that batches of long texts stay small.
 BATCH_ROWS = 1000
 
@@ -90,6 +90,10 @@ def _lists(column: pa.ListArray) -> Iterator[np.ndarray]:
     return (values[i:j] for i, j in zip(offsets[:-1], offsets[1:], strict=True))
 
 
+def _digest(elements: np.ndarray) -> bytes:
+    return hashlib.blake2b(elements.tobytes(), digest_size=16).digest()
+
+
 def _sketches(n: int, percent: int):
     rows = band_rows(percent)
 
@@ -97,7 +101,8 @@ def _sketches(n: int, percent: int):
         for batch in batches:
             sets = [shingle_set(w, n) for w in _lists(batch["words"])]
             keys = pa.array([bands(s, rows) if len(s) else np.empty(0, np.int64) for s in sets], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["digest"], pa.array([len(s) for s in sets], pa.int64()), keys], ["id", "digest", "n", "bands"])
+            digests = pa.array([_digest(s) if len(s) else None for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["id"], digests, pa.array([len(s) for s in sets], pa.int64()), keys], ["id", "digest", "n", "bands"])
 
     return run
 
@@ -115,6 +120,44 @@ def _confirmed(n: int, percent: int):
     return run
 
 
+def prefix_lengths(n: int, d: int, percent: int) -> tuple[int, int]:
+    """How many of a set's ``d`` differences from the centre must be looked up to miss no link.
+
+    Two linked sets differ in at most ``n * (100 - percent) / percent`` elements, ``n`` being the size
+    of either. The rest of their differences from the centre is shared, so the first few in a common
+    order hold a shared one. The first length is for partners with at least as many differences, the
+    second for those with at most as many. Both hold for pairs of which one isn't linked to the centre;
+    such a pair shares more than ``percent / (100 + percent)`` of the smaller number of differences.
+    """
+    apart = n * (100 - percent) // percent
+    shared = max(d - apart // 2, d * percent // (100 + percent) + 1)
+    return d - shared + 1, min(d, apart + 1)
+
+
+def _differences(n: int, percent: int):
+    """Compare ``a`` with the centre ``b``: are they linked, and else, in what do they differ?"""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for left, right in zip(_lists(batch["left"]), _lists(batch["right"]), strict=True):
+                a, b = shingle_set(left, n), shingle_set(right, n)
+                # What the centre lacks comes first: few other members have it.
+                other = np.concatenate([np.setdiff1d(a, b, assume_unique=True), np.setdiff1d(b, a, assume_unique=True)])
+                both = (len(a) + len(b) - len(other)) // 2
+                low, high = prefix_lengths(len(a), len(other), percent)
+                rows.append((100 * both >= percent * (both + len(other)), _digest(b), len(a), len(other), low, other[: max(low, high)].view(np.int64)))
+            columns = list(zip(*rows, strict=True)) or [[]] * len(DIFFERENCES)
+            arrays = [pa.array(c, t) for c, t in zip(columns, DIFFERENCES.values(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], *arrays], ["a", "b", *DIFFERENCES])
+
+    return run
+
+
+#: Columns that a comparison with a centre adds: the link, the centre's set, sizes of the set and the difference, and differences to look up.
+DIFFERENCES = {"linked": pa.bool_(), "centre": pa.binary(), "n": pa.int64(), "d": pa.int64(), "low": pa.int64(), "other": pa.list_(pa.int64())}
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -128,62 +171,56 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     spark = documents.sparkSession
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     low = documents.select(F.col(key).cast("long").alias("id"), ascii_lower(F.col(text)).alias("low"))
-    rows = low.select("id", F.md5(F.col("low").cast("binary")).alias("digest"), _word_hashes(F.col("low")).alias("words"))
-    table = stored(spark, rows.mapInArrow(_sketches(shingle_words, percent), "id long, digest string, n long, bands array<long>"), "sketches")
+    rows = low.select("id", _word_hashes(F.col("low")).alias("words"))
+    table = stored(spark, rows.mapInArrow(_sketches(shingle_words, percent), "id long, digest binary, n long, bands array<long>"), "sketches")
 
-    # Equal texts stand for one document; only texts with shingles take part.
+    # Equal sets stand for one document; only texts with shingles take part.
     full = table.where("n > 0 and id is not null")
     firsts = full.groupBy("digest").agg(F.min("id").alias("first"))
-    texts = full.groupBy("digest").agg(F.min_by(F.struct("id", "n", "bands"), "id").alias("x")).select("x.*")
-    buckets = texts.select(F.explode("bands").alias("bucket"), "id", "n")
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("id", "n")).alias("leader")).where("size > 1")
-    members = stored(spark, buckets.join(shared, "bucket").select("bucket", "id", "n", "leader"), "buckets")
+    texts = full.groupBy("digest").agg(F.min_by("bands", "id").alias("bands"), F.min("id").alias("id"))
+    buckets = texts.select(F.explode("bands").alias("bucket"), "id")
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = stored(spark, buckets.join(shared, "bucket"), "buckets")
+
+    # The centre of a bucket is the member that meets most others over all its buckets.
+    met = members.groupBy("id").agg(F.struct(F.sum("size").alias("met"), (-F.col("id")).alias("minus")).alias("rank"))
+    centres = members.join(met, "id").groupBy("bucket").agg((-F.max("rank")["minus"]).alias("b"))
+    to_centre = members.join(centres, "bucket").where("id != b").select(F.col("id").alias("a"), "b").distinct()
+    bodies = stored(spark, low.join(met.select("id"), "id", "left_semi").dropDuplicates(["id", "low"]), "candidate-texts")
+
+    def words_of(pairs: DataFrame) -> DataFrame:
+        one, two = (bodies.select(F.col("id").alias(x), F.col("low").alias(f"{x}_low")) for x in ("a", "b"))
+        return pairs.join(one, "a").join(two, "b").select("a", "b", _word_hashes(F.col("a_low")).alias("left"), _word_hashes(F.col("b_low")).alias("right"))
 
-    involved = members.select("id").distinct()
-    bodies = stored(spark, low.join(involved, "id", "left_semi").dropDuplicates(["id", "low"]), "candidate-texts")
-    similar = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")  # sets of other sizes can't reach the threshold
+    compared = words_of(to_centre).mapInArrow(_differences(shingle_words, percent), "a long, b long, linked boolean, centre binary, n long, d long, low long, other array<long>")
+    compared = stored(spark, compared, "compared")
+    groups = stored(spark, components(spark, compared.where("linked").select("a", "b")), "groups")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        one, two = (bodies.select(F.col("id").alias(x), F.col("low").alias(f"{x}_low")) for x in ("a", "b"))
-        both = pairs.join(one, "a").join(two, "b").select("a", "b", _word_hashes(F.col("a_low")).alias("left"), _word_hashes(F.col("b_low")).alias("right"))
-        return stored(spark, both.mapInArrow(_confirmed(shingle_words, percent), "a long, b long"), "confirmed")
-
-    led = members.select("id", "n", F.col("leader.id").alias("leader"), F.col("leader.n").alias("m")).where(similar & (F.col("id") != F.col("leader")))
-    tested = stored(spark, led.groupBy("id").agg(F.min("leader").alias("b")).select(F.col("id").alias("a"), "b"), "leaders")
-    # Every document hooks to one smaller leader at most, so the links are pointers already.
-    groups = follow(spark, confirm(tested).select(F.col("a").alias("node"), F.col("b").alias("up")))
-    for attempt in range(MAX_LEADER_ROUNDS):
-        open_ = stored(spark, _open_buckets(members, groups), "open-buckets")
-        sizes = open_.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("k")).groupBy("bucket").agg(F.sum("k").alias("k"), F.sum(F.col("k") * F.col("k")).alias("kk"))
-        n_pairs, n_members = sizes.agg(F.sum((F.col("k") * F.col("k") - F.col("kk")) / 2), F.sum("k")).first()
-        if not n_pairs or n_pairs <= n_members:
-            break
-        # Many members are outside their bucket's main group: compare each with another leader first.
-        order = F.xxhash64("id", F.lit(attempt))
-        leaders = open_.groupBy("bucket").agg(F.min_by(F.struct("id", "n", "component"), order).alias("l"))
-        led = open_.join(leaders, "bucket").select("id", "n", "component", F.col("l.id").alias("leader"), F.col("l.n").alias("m"), F.col("l.component").alias("other")).where(similar & (F.col("component") != F.col("other")))
-        more = stored(spark, led.groupBy("id").agg(F.min("leader").alias("b")).select(F.col("id").alias("a"), "b").join(tested, ["a", "b"], "left_anti"), "leaders")
-        found = confirm(more)
-        tested = tested.union(more)
-        if found.isEmpty():
-            break
-        groups = _merged(spark, groups, found)
-    else:
-        open_ = _open_buckets(members, groups)
-    # What is left: all pairs between unconnected groups that share a bucket.
-    left = open_.select("bucket", F.col("id").alias("a"), "n", "component")
-    right = open_.select("bucket", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    rest = left.join(right, "bucket").where(similar & (F.col("a") > F.col("b")) & (F.col("component") != F.col("other"))).select("a", "b").distinct()
-    found = confirm(rest.join(tested, ["a", "b"], "left_anti"))
+    pairs = _pairs_apart(compared, groups, percent)
+    found = stored(spark, words_of(pairs).mapInArrow(_confirmed(shingle_words, percent), "a long, b long"), "confirmed")
     if not found.isEmpty():
         groups = _merged(spark, groups, found)
 
     labelled = firsts.join(groups.withColumnRenamed("node", "first"), "first", "left").select("digest", F.coalesce("component", "first").alias("component"))
-    out = table.select("id", "n", F.when(F.col("id").isNotNull() & (F.col("n") > 0), F.col("digest")).alias("digest")).join(labelled, "digest", "left")
+    out = table.select("id", "n", F.when(F.col("id").isNotNull(), F.col("digest")).alias("digest")).join(labelled, "digest", "left")
     component = F.coalesce("component", "id")
     return out.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
+def _pairs_apart(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that were compared with one centre, aren't connected yet and may still be linked."""
+    own = compared.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+    mixed = own.groupBy("centre").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
+    open_ = own.join(mixed.select("centre"), "centre", "left_semi")
+    each = open_.select("centre", "a", "n", "d", "low", "component", F.posexplode("other").alias("at", "element"))
+    fewer = each.where("at < low")
+    more = each.select("centre", "element", F.col("a").alias("b"), F.col("n").alias("m"), F.col("d").alias("e"), F.col("component").alias("other"), F.col("at").alias("spot"))
+    # With the first shared difference at these places, so many can be shared at most; a link needs enough of them.
+    enough = f"2 * {100 + percent} * least(d - at, e - spot) >= {100 + percent} * (d + e) - {100 - percent} * (n + m)"
+    met = fewer.join(more, ["centre", "element"]).where(f"component != other and d <= e and {enough}")
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _merged(spark: SparkSession, groups: DataFrame, links: DataFrame) -> DataFrame:
     """``groups`` after further links between them."""
     joined = components(spark, relabelled(links, groups))
@@ -192,13 +229,6 @@ def _merged(spark: SparkSession, groups: DataFrame, links: DataFrame) -> DataFra
     return stored(spark, moved.union(joined), "groups")
 
 
-def _open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets that hold more than one unconnected group, with their groups."""
-    own = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", "n", F.coalesce("component", "id").alias("component"))
-    mixed = own.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return own.join(mixed.select("bucket"), "bucket", "left_semi")
-
-
 def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each near-duplicate group; rows without a key or without text stay."""
     groups = near_duplicates(documents, key, text, shingle_words, percent)
