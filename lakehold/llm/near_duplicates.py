@@ -201,7 +201,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     if not found.isEmpty():
         groups = _merged(spark, groups, found)
 
+    # Stored, so that the join below gets its own shuffle and Spark can split a set that very many documents have.
     labelled = firsts.join(groups.withColumnRenamed("node", "first"), "first", "left").select("digest", F.coalesce("component", "first").alias("component"))
+    labelled = stored(spark, labelled, "labels")
     out = table.select("id", "n", F.when(F.col("id").isNotNull(), F.col("digest")).alias("digest")).join(labelled, "digest", "left")
     component = F.coalesce("component", "id")
     return out.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
