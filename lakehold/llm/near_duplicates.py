@@ -213,7 +213,8 @@ def _pairs_apart(compared: DataFrame, groups: DataFrame, percent: int) -> DataFr
     """Pairs ``a, b`` that were compared with one centre, aren't connected yet and may still be linked."""
     own = compared.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
     mixed = own.groupBy("centre").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
-    open_ = own.join(mixed.select("centre"), "centre", "left_semi")
+    # Stored, so that one centre's many members aren't gathered in a task for this join.
+    open_ = own.join(stored(own.sparkSession, mixed.select("centre"), "open-centres"), "centre", "left_semi")
     each = open_.select("centre", "a", "n", "d", "low", "component", F.posexplode("other").alias("at", "element"))
     fewer = each.where("at < low")
     more = each.select("centre", "element", F.col("a").alias("b"), F.col("n").alias("m"), F.col("d").alias("e"), F.col("component").alias("other"), F.col("at").alias("spot"))
