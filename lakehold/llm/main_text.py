@@ -4,7 +4,7 @@ A streaming parser turns a page into lines, one for each block of text, and coun
 the tags of each. Long text with few tags is content. The text-to-tag ratios are
 smoothed with a Gaussian, so that a short paragraph among long ones counts with them,
 and the lines above a threshold form the content. They select the region of the page
-to return: the article around them, or the smallest element that holds nearly all of them, with its headings.
+to return: the article around them, or the smallest container that holds all of them, with its headings.
 """
 
 from __future__ import annotations
@@ -31,6 +31,10 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 UNCLOSED = frozenset("p li dt dd tr td th".split())
 ARTICLES = ("article", "main")
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+#: Elements that are a part of a text, never the whole of it.
+PARTS = frozenset((*HEADINGS, *"p li dt dd ul ol dl blockquote pre figure figcaption caption summary address tr thead tbody tfoot".split()))
+#: Characters a tag from which a block is text for certain. More don't count, or one long paragraph would make the others look like none.
+FULL = 80
 
 
 class _Lines(HTMLParser):
@@ -40,9 +44,12 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # tag, number, dropped
         self.lines: list[tuple[str, int, bool, tuple[int, ...]]] = []
+        self.plain: list[int] = []  # characters of each line outside links
         self.names = ["page"]
         self.text: list[str] = []
         self.tags = 0
+        self.in_link = False
+        self.linked = 0
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers aren't needed
@@ -53,7 +60,9 @@ class _Lines(HTMLParser):
             self.text = []
             if text:
                 self.lines.append((text, self.tags, bool(self.open) and self.open[-1][2], tuple([n for _, n, _ in self.open])))
+                self.plain.append(max(0, len(text) - self.linked))
                 self.tags = 0
+            self.linked = 0
 
     def is_dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         """Whether an element is furniture by its name or marks. An article may have a header of its own."""
@@ -72,6 +81,8 @@ class _Lines(HTMLParser):
         if tag in INLINE and not dropped:
             if tag == "br":
                 self.text.append(" ")
+            elif tag == "a":
+                self.in_link = any(k == "href" for k, _ in attrs)
             return
         self.flush()
         if tag in VOID:
@@ -91,11 +102,15 @@ class _Lines(HTMLParser):
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
         if at is not None or tag not in INLINE:
             self.flush()
+        if tag == "a" or tag not in INLINE:  # a link that was never closed ends with its block
+            self.in_link = False
         if at is not None:
             del self.open[at:]
 
     def handle_data(self, data: str) -> None:
         self.text.append(data)
+        if self.in_link:
+            self.linked += len(" ".join(data.split()))
 
 
 def main_text(html: str | None, radius: int = 2, threshold: float = 0.5) -> str:
@@ -117,29 +132,50 @@ def main_text(html: str | None, radius: int = 2, threshold: float = 0.5) -> str:
     lines = parser.lines
     if not any(not dropped for _, _, dropped, _ in lines):
         return ""
-    ratio = np.array([0.0 if dropped else len(text) / max(1, tags) for text, tags, dropped, _ in lines])
+    ratio = np.array([0.0 if dropped else min(FULL, plain / max(1, tags)) for (_, tags, dropped, _), plain in zip(lines, parser.plain, strict=True)])
     kernel = np.exp(-(np.arange(-radius, radius + 1) ** 2) / (2 * (radius / 2) ** 2)) if radius else np.ones(1)
     smooth = np.convolve(np.pad(ratio, radius), kernel / kernel.sum(), "valid")
     least = threshold * ratio.std()
     content = [line for line, s in zip(lines, smooth, strict=True) if s >= least and not line[2]]
     content = content or [line for line in lines if not line[2]]
 
+    weight = _weights(content)
+    articles = [n for n in weight if parser.names[n] in ARTICLES and 2 * weight[n] >= weight[0]]
+    if articles:
+        region = core = min(articles)  # the outermost: numbers grow inwards
+    else:
+        # A menu beside a paragraph is smoothed up with it, so here a line needs text of its own.
+        own = [line for line, r, s in zip(lines, ratio, smooth, strict=True) if min(r, s) >= least and not line[2]] or content
+        region, core = (_container(parser, own, share) for share in (1.0, 0.9))
+    is_text = lambda plain, around: core in around or not core or plain or any(parser.names[n] in HEADINGS for n in around)
+    # Outside the core, blocks that are nothing but links are menus.
+    return "\n".join(text for (text, _, dropped, around), plain in zip(lines, parser.plain, strict=True) if not dropped and (region in around or not region) and is_text(plain, around))
+
+
+def _weights(lines: list[tuple[str, int, bool, tuple[int, ...]]]) -> dict[int, int]:
+    """Characters of ``lines`` in each element around them; 0 is the page."""
     weight = {0: 0}
-    for text, _, _, around in content:
+    for text, _, _, around in lines:
         weight[0] += len(text)
         for n in around:
             weight[n] = weight.get(n, 0) + len(text)
-    articles = [n for n in weight if parser.names[n] in ARTICLES and 2 * weight[n] >= weight[0]]
-    if articles:
-        region = min(articles)  # the outermost: numbers grow inwards
-    else:
-        region = max(n for n in weight if weight[n] >= 0.9 * weight[0])
-        around = next((path for _, _, _, path in content if region in path), ())
-        for outer in reversed(around[: around.index(region)] if region else ()):  # headings may stand outside
-            if not all(any(parser.names[n] in HEADINGS for n in path) for _, _, dropped, path in lines if outer in path and region not in path and not dropped):
-                break
-            region = outer
-    return "\n".join(text for text, _, dropped, around in lines if not dropped and (region in around or not region))
+    return weight
+
+
+def _container(parser: _Lines, content: list[tuple[str, int, bool, tuple[int, ...]]], share: float) -> int:
+    """The smallest element that can hold a whole text and holds ``share`` of ``content``, with headings that stand around it."""
+    names, weight = parser.names, _weights(content)
+    region = max(n for n in weight if weight[n] >= share * weight[0])
+    path = next((around for _, _, _, around in content if region in around), ())
+    outer = [0, *path[: path.index(region)]] if region else []
+    cells = {around[-1] for _, _, _, around in content if around and names[around[-1]] in ("td", "th")}  # cells of text, not of a layout
+    while outer and (names[region] in PARTS or region in cells):
+        region = outer.pop()
+    for n in reversed(outer[1:]):
+        if not all(any(names[k] in HEADINGS for k in around) for _, _, dropped, around in parser.lines if n in around and region not in around and not dropped):
+            break
+        region = n
+    return region
 
 
 @F.pandas_udf(StringType())
