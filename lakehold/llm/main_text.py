@@ -10,6 +10,7 @@ to return: the article around them, or the smallest container that holds all of
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 #: Elements whose text is never part of an article.
-DROPPED = frozenset("head script style noscript template nav footer aside form button select option textarea label iframe object svg canvas audio video dialog menu".split())
+DROPPED = frozenset("head script style noscript template nav footer aside button select option textarea label iframe object svg canvas audio video dialog menu".split())
 #: Words in an element's class, id or role that mark it as page furniture.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer gdpr header login menu menubar modal nav navbar"
     " navigation newsletter notice notification pager pagination popup promo promotion related reply replies search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Marks that say what a layout has or lacks, such as has-sidebar or no-banner.
+LAYOUT = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that end where the next of them starts.
@@ -43,6 +46,9 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # tag, number, dropped
+        self.marked: set[int] = set()  # elements that are furniture by their marks, unless the page's text is in them
+        self.around_title: set[int] = set()
+        self.around_main: set[int] = set()
         self.lines: list[tuple[str, int, bool, tuple[int, ...]]] = []
         self.plain: list[int] = []  # characters of each line outside links
         self.names = ["page"]
@@ -64,21 +70,22 @@ class _Lines(HTMLParser):
                 self.tags = 0
             self.linked = 0
 
-    def is_dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        """Whether an element is furniture by its name or marks. An article may have a header of its own."""
-        if tag in DROPPED:
+    def is_marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether an element looks like furniture by its marks. An article may have a header of its own."""
+        if tag == "form":
             return True
         if tag != "header" and not attrs or tag in ("html", "body", "main"):
             return False
-        marks = {w for k, v in attrs if v and k in ("class", "id", "role") for w in re.split(r"[^a-z]+", v.lower())} & FURNITURE
+        marks = {w for k, v in attrs if v and k in ("class", "id", "role") for w in re.split(r"[^a-z]+", LAYOUT.sub(" ", v.lower()))} & FURNITURE
         if tag == "header" or marks == {"header"}:
             return not any(t in ARTICLES for t, _, _ in self.open)
         return bool(marks) or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
-        dropped = self.is_dropped(tag, attrs)
-        if tag in INLINE and not dropped:
+        dropped = tag in DROPPED
+        marked = not dropped and self.is_marked(tag, attrs)
+        if tag in INLINE and not dropped and not marked:
             if tag == "br":
                 self.text.append(" ")
             elif tag == "a":
@@ -91,6 +98,10 @@ class _Lines(HTMLParser):
             self.open.pop()
         self.names.append(tag)
         self.open.append((tag, len(self.names) - 1, dropped or bool(self.open) and self.open[-1][2]))
+        if marked:
+            self.marked.add(len(self.names) - 1)
+        if tag in ("h1", "main") and self.marked and not self.open[-1][2]:
+            (self.around_main if tag == "main" else self.around_title).update(n for _, n, _ in self.open)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -113,6 +124,40 @@ class _Lines(HTMLParser):
             self.linked += len(" ".join(data.split()))
 
 
+def _without_marked(parser: _Lines) -> list[tuple[str, int, bool, tuple[int, ...]]]:
+    """The page's lines, with those in marked elements dropped as well.
+
+    A marked element that holds the page's text is a wrapper and stays; only the furniture in it goes.
+    It holds more text than all that is left without it, and the title or an article of that length.
+    Without these, nothing else on the page may be a paragraph. Long reader comments and notices do
+    not pass for wrappers, as they stand beside a text or are short.
+    """
+    marked = parser.marked
+    if not marked:
+        return parser.lines
+    weight, paragraphs, articles = Counter[int](), Counter[int](), dict[int, tuple[int, ...]]()
+    for (_, _, dropped, around), plain in zip(parser.lines, parser.plain, strict=True):
+        if not dropped and not marked.isdisjoint(around):
+            for k, n in enumerate(around):
+                weight[n] += plain
+                paragraphs[n] += plain >= FULL
+                if parser.names[n] == "article":
+                    articles[n] = around[:k]
+
+    def left() -> tuple[int, int]:
+        rest = [plain for (_, _, dropped, around), plain in zip(parser.lines, parser.plain, strict=True) if not dropped and marked.isdisjoint(around)]
+        return sum(rest), sum(plain >= FULL for plain in rest)
+
+    text, full = left()
+    for n in sorted((n for n in marked if weight[n]), key=lambda n: (-weight[n], n)):
+        alone = not full and paragraphs[n] >= (1 if parser.names[n] == "form" else 3)
+        holds = n in parser.around_title and paragraphs[n] or alone or any(n in around and weight[a] > text for a, around in articles.items())
+        if n in parser.around_main or weight[n] > text and holds:
+            marked = marked - {n}
+            text, full = left()
+    return [(line, tags, dropped or not marked.isdisjoint(around), around) for line, tags, dropped, around in parser.lines]
+
+
 def main_text(html: str | None, radius: int = 2, threshold: float = 0.5) -> str:
     """The article of one page: its blocks in order, joined by line feeds; empty if there is none.
 
@@ -129,7 +174,7 @@ def main_text(html: str | None, radius: int = 2, threshold: float = 0.5) -> str:
         parser.feed(html.replace("<![", "&lt;!["))
         parser.close()
     parser.flush()
-    lines = parser.lines
+    lines = parser.lines = _without_marked(parser)
     if not any(not dropped for _, _, dropped, _ in lines):
         return ""
     ratio = np.array([0.0 if dropped else min(FULL, plain / max(1, tags)) for (_, tags, dropped, _), plain in zip(lines, parser.plain, strict=True)])
