@@ -233,7 +233,17 @@ def _merged(spark: SparkSession, groups: DataFrame, links: DataFrame) -> DataFra
 
 
 def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one document of each near-duplicate group; rows without a key or without text stay."""
-    groups = near_duplicates(documents, key, text, shingle_words, percent)
-    gone = groups.where("not kept").select(key)
-    return documents.join(gone, key, "left_anti")
+    """Keep one row of each near-duplicate group: that with the smallest key, those without a key last.
+
+    Rows count one by one, so repeated rows are copies too, and texts that share a key are judged
+    apart. Rows without text stay.
+    """
+    spark = documents.sparkSession
+    # Stored, so that every reading gives a row the same number.
+    rows = stored(spark, documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows, "_row", text, shingle_words, percent).select("_row", "component_id")
+    groups = stored(spark, groups, "row-groups")
+    rank = F.struct(F.col(key).isNull(), F.col(key), F.col("_row"))
+    best = groups.join(rows.select("_row", rank.alias("rank")), "_row").groupBy("component_id").agg(F.min("rank")["_row"].alias("_row"))
+    gone = groups.join(best, "_row", "left_anti").select("_row")
+    return rows.join(gone, "_row", "left_anti").select(*documents.columns)
