@@ -8,6 +8,7 @@ columns of the documents table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakehold.llm import contamination, mixing, near_duplicates, queries, sharding, toxicity
 from lakehold.llm.text import stored
@@ -26,8 +27,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
-    leaks = contamination.find_contained(docs, queries.table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    # Keys can be missing or have several texts, so each text is judged by itself.
+    texts = docs.withColumn("_text_id", F.xxhash64("doc_id", "text"))
+    leaks = contamination.find_contained(texts, queries.table(spark, tables_dir, "benchmark"), key="_text_id")
+    return texts.join(leaks.select("_text_id").distinct(), "_text_id", "left_anti").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -26,3 +26,10 @@ def test_odd_and_empty_documents(spark, odd_dir):
 def test_queries_take_odd_tables(spark, odd_dir):
     for query in (queries.license_scan, queries.benchmark_leaks, queries.document_groups, queries.source_mix, queries.vector_groups, queries.document_shards, queries.page_verdicts, queries.page_texts, queries.toxicity_scores, queries.secret_scan):
         query(spark, odd_dir).write.format("noop").mode("overwrite").save()
+
+
+def test_benchmark_texts_go_whatever_their_key(spark, tables_dir):
+    item = queries.table(spark, tables_dir, "benchmark").first()["text"]
+    docs = spark.createDataFrame([(1, item), (1, "a text of its own"), (None, item), (None, "another one")], "doc_id long, text string")
+    kept = corpus_pipeline.without_benchmark(spark, docs, tables_dir).collect()
+    assert sorted(r["text"] for r in kept) == ["a text of its own", "another one"]
