@@ -3,7 +3,8 @@
 A text is normalised to its lower-case words with one blank between them
 (``Apache-2.0`` reads ``apache 2 0``). Every licence gives four rules, most
 specific first: its SPDX tag, a grant ("licensed under ..."), its address and
-its plain name. A rule is tried only on texts that hold its keyword.
+its plain name. Common licences are also known by their own wording, which goes
+before all of these. A rule is tried only on texts that hold its keyword.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ LICENSES = (
     ("apache-1.1", "apache", rf"apache (?:software )?{LICEN} {V}1 1", r"apache 1 1", r"apache org licen[cs]es license 1 1"),
     ("apache", "apache", rf"apache (?:software |public )?{LICEN}", r"apache", r"apache org licen[cs]es"),
     ("mit-0", "mit", rf"mit no attribution(?: {LICEN})?", r"mit 0", r"opensource org licen[cs]es mit 0"),
-    ("mit", "mit", rf"(?:mit|expat|x11) {LICEN}", r"mit", r"opensource org licen[cs]es mit"),
+    ("mit", "mit", rf"mit {LICEN}", r"mit", r"opensource org licen[cs]es mit"),
+    ("mit", "expat", rf"expat {LICEN}", r"expat", r"directory fsf org wiki license expat"),
+    ("mit", "x11", rf"x11 {LICEN}", r"x11", r"spdx org licen[cs]es x11"),
     ("agpl-3.0", "affero", rf"(?:gnu )?affero general public {LICEN}(?: {V}3(?: 0)?)?", r"agpl 3 0(?: only| or later)?", r"gnu org licen[cs]es agpl(?: 3 0)?"),
     ("lgpl-3.0", "lesser", rf"(?:gnu )?lesser general public {LICEN} {V}3(?: 0)?", r"lgpl 3 0(?: only| or later)?", r"gnu org licen[cs]es lgpl 3 0"),
     ("lgpl-2.1", "lesser", rf"(?:gnu )?lesser general public {LICEN} {V}2 1", r"lgpl 2 1(?: only| or later)?", r"gnu org licen[cs]es (?:old licen[cs]es )?lgpl 2 1"),
@@ -97,9 +100,32 @@ LICENSES = (
     ("proprietary", "all rights", r"all rights reserved", r"licenseref proprietary", r"all rights reserved worldwide"),
 )
 
+#: Before a licence's wording, this belongs to the copyright line and reserves nothing.
+RESERVED = r"(?:all rights reserved (?:[^ ]+ ){0,12}?)?"
+BSD = "redistribution and use in source and binary forms"
+MIT = "permission is hereby granted free of charge to any person obtaining a copy of this software"
+ISC = "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+#: label, keyword, wording. Of those that match the same words, the first wins.
+WORDINGS = (
+    ("bsd-4-clause", BSD, rf"{BSD} .{{0,700}}?all advertising materials mentioning .{{0,700}}?this software is provided by"),
+    ("bsd-3-clause", BSD, rf"{BSD} .{{0,700}}?(?:neither the names? of|may not be used to endorse) .{{0,400}}?this software is provided by"),
+    ("bsd-2-clause", BSD, rf"{BSD} .{{0,700}}?this software is provided by"),
+    ("bsd", BSD, BSD),
+    ("ncsa", MIT, rf"{MIT} .{{0,100}}?to deal with the software without restriction"),
+    ("mit-0", MIT, rf"{MIT} .{{0,350}}?furnished to do so the software is provided as is"),
+    ("mit", MIT, MIT),
+    ("isc", "with or without fee is hereby granted", rf"{ISC} provided that the above copyright notice"),
+    ("0bsd", "with or without fee is hereby granted", rf"{ISC} the software is provided as is"),
+    ("zlib", "any express or implied warranty in no event", "this software is provided as is without any express or implied warranty in no event will the authors? be held liable"),
+    ("bsl-1.0", "any person or organization obtaining", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("postgresql", "without a written agreement is hereby granted", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("unlicense", "unencumbered software", "this is free and unencumbered software released into the public domain"),
+    ("apache-2.0", "terms and conditions for use reproduction", "terms and conditions for use reproduction and distribution 1 definitions license shall mean"),
+)
+
 
 def license_rules() -> list[Rule]:
-    """All rules in order of priority: tags, grants, addresses, then plain names."""
+    """All rules in order of priority: wordings, tags, grants, addresses, then plain names."""
     grant = rf"(?:licen[cs]ed|distributed|released|available|published) under (?:the )?(?:terms of )?(?:the )?"
     kinds = (
         ("tag", 1.0, lambda x: ("spdx", f"spdx license identifier (?:{x[3]})")),
@@ -107,7 +133,7 @@ def license_rules() -> list[Rule]:
         ("address", 0.9, lambda x: (x[4].split(" ")[0], f"(?:{x[4]})")),
         ("name", 0.7, lambda x: (x[1], f"(?:{x[2]})")),
     )
-    rules: list[Rule] = []
+    rules = [Rule(i, label, "text", keyword, f"{RESERVED}(?:{wording})", 0.95) for i, (label, keyword, wording) in enumerate(WORDINGS)]
     for kind, score, of in kinds:
         for x in LICENSES:
             keyword, pattern = of(x)

@@ -22,7 +22,7 @@ GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Phrases that name a licence family wherever their words stand together.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 #: A text without any of these roots can match no rule.
-ROOTS = ("licen", "public domain", "publicdomain", "rights reserved", "bsd", "cc0", "creative", "attribution", "cecill", "mozilla", "eclipse", "wtfpl", "mariadb", "vimhelp", "joinup", "scripts sil", "cdla")
+ROOTS = ("licen", "public domain", "publicdomain", "rights reserved", "bsd", "cc0", "creative", "attribution", "cecill", "mozilla", "eclipse", "wtfpl", "mariadb", "vimhelp", "joinup", "scripts sil", "cdla", "redistribution and use", "hereby granted", "implied warranty", "unencumbered", "terms and conditions for use", "fsf org", "spdx")
 
 DETECTION = "struct<start:int,stop:int,priority:int,label:string,kind:string,score:double>"
 
