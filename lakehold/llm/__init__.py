@@ -13,6 +13,9 @@ Every operator takes and returns DataFrames and runs as Spark jobs:
 ``main_text``       the article text of web pages
 ``toxicity``        a counterfactually regularised toxicity classifier
 ``secrets``         credentials in text, with a random forest against false alarms
+``whitening``       principal components of embeddings by Lanczos bidiagonalisation
+``languages``       the language of a text by cross-parsing entropy
+``conversations``   the cheapest repair of the turn structure of chat transcripts
 ==================  ====================================================================
 
 ``queries`` applies each to its table under a folder of Parquet tables.

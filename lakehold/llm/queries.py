@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehold.llm import contamination, licenses, main_text, mixing, near_duplicates, secrets, sharding, toxicity, url_rules, vectors
+from lakehold.llm import contamination, languages, licenses, main_text, mixing, near_duplicates, secrets, sharding, toxicity, url_rules, vectors, whitening
+from lakehold.llm.text import stored
 
 #: Which sites the corpus takes pages from.
 SITE_RULES = (
@@ -79,3 +80,33 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in documents, without the secrets themselves."""
     return secrets.find_secrets(table(spark, tables_dir, "documents"), secrets.train_filter(secrets.made_up_findings(spark)))
+
+
+def vector_whitening(spark: SparkSession, tables_dir: str, components: int = 32) -> DataFrame:
+    """The embeddings on their principal components, one row for each vector and component.
+
+    Entries are counted in 64ths. ``deviation`` is the squared distance from the mean times the
+    squared number of vectors: a whole number, null where it is too large for one.
+    """
+    usable = whitening.usable_vectors(table(spark, tables_dir, "embeddings"), "embedding")
+    entries = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    rows = stored(spark, usable.select("vec_id", entries.alias("x")), "whole-vectors")
+    model = whitening.fit(rows, "x", components)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    coordinates = whitening.whitened(rows, "x", model)
+    n, sums = F.lit(model.rows).cast("long"), F.array(*[F.lit(s).cast("long") for s in model.sums])
+    apart = F.zip_with("x", sums, lambda x, s: n * x - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.array(*[F.lit(float(e)) for e in model.explained])
+    each = coordinates.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    error = whitening.identity_error(coordinates, "whitened")
+    return each.select("vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened", explained[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from documents that aren't held out."""
+    documents = table(spark, tables_dir, "documents")
+    samples = languages.learn(documents.where(~languages.held_out(F.col("doc_id"))))
+    found = languages.identify_languages(documents.select("doc_id", "text"), samples)
+    return found.select("doc_id", languages.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
