@@ -99,7 +99,8 @@ def vector_whitening(spark: SparkSession, tables_dir: str, components: int = 32)
     apart = F.zip_with("x", sums, lambda x, s: n * x - s)
     deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
     explained = F.array(*[F.lit(float(e)) for e in model.explained])
-    each = coordinates.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    # The deviation stands before the explosion, which would otherwise repeat it for each component.
+    each = coordinates.select("vec_id", deviation.alias("deviation"), "whitened").select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
     error = whitening.identity_error(coordinates, "whitened")
     return each.select("vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened", explained[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"))
 
