@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_MAX_ROWS_PER_FILE = 100_000
@@ -46,6 +47,23 @@ def write_partitioned(
     writer.parquet(path)
 
 
+def write_filled(
+    df: DataFrame, path: str, partition_by: Sequence[str], *, max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE, **options
+) -> None:
+    """Write stored rows into few, well-filled files: about three quarters of ``max_rows_per_file`` each.
+
+    Rows are counted for each partition first, so ``df`` should read files rather than compute. Other
+    options are those of :func:`write_partitioned`.
+    """
+    sizes = df.groupBy(*partition_by).agg(F.ceil(F.count(F.lit(1)) / (0.75 * max_rows_per_file)).alias("files"))
+    sizes = sizes.withColumnsRenamed({c: f"{c}_of" for c in partition_by})
+    same = [F.col(c).eqNullSafe(F.col(f"{c}_of")) for c in partition_by]
+    # The list of partitions is small; the file of a row depends on nothing but its values.
+    dealt = df.join(F.broadcast(sizes), same).withColumn("file_no", F.pmod(F.xxhash64(*df.columns), "files"))
+    placed = dealt.repartition(*partition_by, "file_no").select(*df.columns)
+    write_partitioned(placed, path, partition_by, max_rows_per_file=max_rows_per_file, rebalance=False, **options)
+
+
 def run_log_path(log_root: str, run_date: str, run_id: str, folder: str = "predicted_images_log") -> str:
     """``<log_root>/<folder>/<yyyyMMdd>/<run id>``: a new folder for every run."""
     return f"{log_root.rstrip('/')}/{folder}/{run_date}/{run_id}"

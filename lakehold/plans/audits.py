@@ -27,6 +27,7 @@ from lakehold.plans.loads import (
     LoadSpec,
     ingest,
     load_table,
+    loaded_rows,
     read_loaded,
     run_concurrently,
 )
@@ -146,6 +147,31 @@ def audit_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def audit_drop(spark: SparkSession, drop: DataFrame, spec: LoadSpec, target: str) -> DataFrame:
+    """Append one drop to a growing table and audit this run alone.
+
+    Auditing the whole table would compare today's source with all rows loaded so far, and fail for
+    duplicates that earlier runs brought. Here ``loaded_cnt`` counts the rows that this run added,
+    ``table_cnt`` all rows afterwards, and ``duplicate_key_cnt`` the keys of this drop that now stand
+    in more than one row, wherever the others came from. ``passed`` needs equal counts and no such key.
+    """
+    before = loaded_rows(spark, target, spec)
+    ingest(drop, spec, target)
+    loaded = read_loaded(spark, target, spec)
+    after = loaded.count()
+    # Both sides are counted for each key before they meet, so a frequent key is one row of each task.
+    keys = [F.col(k) for k in spec.key]
+    tagged = loaded.select(*keys, F.lit(1).alias("t"), F.lit(0).alias("d")).unionByName(drop.select(*keys, F.lit(0).alias("t"), F.lit(1).alias("d")))
+    per_key = tagged.groupBy(*spec.key).agg(F.sum("t").alias("t"), F.sum("d").alias("d"))
+    checked = per_key.agg(F.coalesce(F.sum("d"), F.lit(0)).cast("long").alias("source_cnt"), F.count_if((F.col("d") > 0) & (F.col("t") > 1)).alias("duplicate_key_cnt"))
+    loaded_cnt = F.lit(after - before).cast("long")
+    matches = F.col("source_cnt") == loaded_cnt
+    return checked.select(
+        "source_cnt", loaded_cnt.alias("loaded_cnt"), F.lit(after).cast("long").alias("table_cnt"), matches.alias("matches"),
+        "duplicate_key_cnt", (matches & (F.col("duplicate_key_cnt") == 0)).alias("passed"),
+    )
+
+
 def audit_catalog_tables(spark: SparkSession, table: str, source_table: str, keys: Sequence[str]) -> DataFrame:
     """The load verdict for two catalog tables: the loaded ``table`` against ``source_table``."""
     return counts.audit_counts(spark.table(source_table), spark.table(table), keys)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakehold.functions.dates import with_year_month
+from lakehold.operators.rewrites import replace_table_safely
 from lakehold.operators.writers import DEFAULT_MAX_ROWS_PER_FILE, write_partitioned
 from lakehold.sources.readers import read_csv, read_table_file
 from lakehold.sources.schemas import ARTICLES_SCHEMA, CUSTOMERS_SCHEMA, TRANSACTIONS_SCHEMA
@@ -27,6 +28,9 @@ from lakehold.workspace import new_run_folder
 
 LOG = logging.getLogger(__name__)
 
+#: Column that holds a damaged CSV record as it was delivered.
+RECORD = "record"
+
 
 @dataclass(frozen=True)
 class LoadSpec:
@@ -94,6 +98,49 @@ def load_csv_drop(spark: SparkSession, path: str, spec: LoadSpec, target: str, *
     return source
 
 
+def load_csv_by_header(spark: SparkSession, path: str, spec: LoadSpec, target: str, **options) -> None:
+    """Append a CSV file whose columns may stand in another order, be missing or be new.
+
+    Columns are matched by their names in the file's header and take the types of the spec; missing ones
+    are null, and new ones are kept as text. All files of ``path`` share one layout. Options are those of
+    :func:`ingest`.
+    """
+    text = read_csv(spark, path, multi_line=spec.multiline_csv, inferSchema="false")
+    known = [F.col(f.name).cast(f.dataType) if f.name in text.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
+    ingest(text.select(*known, *[c for c in text.columns if c not in spec.schema.names]), spec, target, **options)
+
+
+def read_all_layouts(spark: SparkSession, target: str, spec: LoadSpec) -> DataFrame:
+    """A folder loaded by :func:`load_csv_by_header`, with every column that any file of it has."""
+    known = spec.output_schema
+    new = [name for name in spark.read.option("mergeSchema", "true").parquet(target).columns if name not in known.names]
+    # Declared types keep partition values such as 010 as text.
+    schema = T.StructType([*known.fields, *[T.StructField(name, T.StringType()) for name in new]])
+    return spark.read.schema(schema).parquet(target).select(*schema.names)
+
+
+def load_csv_with_quarantine(spark: SparkSession, path: str, spec: LoadSpec, target: str, quarantine: str) -> None:
+    """Load a CSV drop that may hold damaged records: good ones into ``target``, damaged ones aside.
+
+    A record is damaged if it has too few or too many fields or a value that doesn't fit its column.
+    It is appended to ``quarantine`` as it stands (``record``), with its file and with the values that
+    can be read. A sales date that names no day is no damage.
+    """
+    schema = T.StructType([*spec.schema.fields, T.StructField(RECORD, T.StringType())])
+    # Spark notices damage only in columns that it parses, so both sides take all of them.
+    whole = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": RECORD, "columnPruning": "false"}
+    records = read_csv(spark, path, schema, multi_line=spec.multiline_csv, **whole)
+    damaged = records.where(F.col(RECORD).isNotNull())
+    damaged.select("*", F.col("_metadata.file_path").alias("file")).write.mode("append").parquet(quarantine)
+    ingest(records.where(F.col(RECORD).isNull()).drop(RECORD), spec, target)
+
+
+def read_quarantine(spark: SparkSession, quarantine: str, spec: LoadSpec) -> DataFrame:
+    """The damaged records of :func:`load_csv_with_quarantine`."""
+    text = [T.StructField(c, T.StringType()) for c in (RECORD, "file")]
+    return spark.read.schema(T.StructType([*spec.schema.fields, *text])).parquet(quarantine)
+
+
 def read_loaded(spark: SparkSession, target: str, spec: LoadSpec) -> DataFrame:
     """Read a loaded folder back with its declared schema (partition columns typed).
 
@@ -186,8 +233,12 @@ def replace_partitions(df: DataFrame, spec: LoadSpec, target: str) -> None:
 
 
 def reload_snapshot(df: DataFrame, spec: LoadSpec, target: str) -> None:
-    """Replace the whole folder with ``df``: one copy of the latest snapshot."""
-    ingest(df, spec, target, mode="overwrite")
+    """Replace the whole folder with ``df``: one copy of the latest snapshot.
+
+    The snapshot is complete in a journal before the old rows go, so a reload that is stopped midway
+    can be finished (see :mod:`lakehold.operators.rewrites`).
+    """
+    replace_table_safely(df.sparkSession, spec.prepare(df), target, spec.output_schema, spec.partition_by)
 
 
 def month_partition_scan(spark: SparkSession, tables_dir: str, year: int = 2022, month: int = 6) -> DataFrame:

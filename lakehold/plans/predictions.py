@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakehold.functions.paths import route_destination
+from lakehold.functions.paths import file_name_of, route_destination
 from lakehold.sources.readers import read_table_file
 
 # Default root under which the routing plan places classified images.
@@ -64,6 +64,43 @@ def route_plan(spark: SparkSession, tables_dir: str, output_root: str = OUTPUT_R
     )
 
 
+def predicted_classes_by_product_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the images of each predicted class spread over the product groups of their articles.
+
+    Each image counts once, with the class of its newest run. Its article is named by the first ten
+    digits in a row of its file name; images of unknown articles have a null group.
+    """
+    article = F.nullif(F.regexp_extract(file_name_of("image_file"), "[0-9]{10}", 0), F.lit(""))
+    images = latest_prediction_per_image(spark, tables_dir).select("predicted_class_index", article.alias("article_id"))
+    groups = read_table_file(spark, tables_dir, "articles").groupBy("article_id").agg(F.min("product_group_name").alias("product_group_name"))
+    counted = images.join(groups, "article_id", "left").groupBy("predicted_class_index", "product_group_name").agg(F.count(F.lit(1)).alias("image_cnt"))
+    of_class = F.sum("image_cnt").over(Window.partitionBy("predicted_class_index"))
+    return counted.withColumn("class_share", F.col("image_cnt") / of_class)
+
+
+def predictor_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of every class in each run, against the classes that people gave.
+
+    Files on whose class people disagree, or that they couldn't tell, are left out.
+    """
+    labels = read_table_file(spark, tables_dir, "image_labels").select("image_file", F.trim("labelled_class").alias("class"))
+    agreed = labels.groupBy("image_file").agg(F.min("class").alias("true_class"), F.max("class").alias("other")).where("true_class = other")
+    log = read_table_file(spark, tables_dir, "prediction_log")
+    predicted = log.groupBy("run_date", "run_id", "image_file").agg(F.max("predicted_class_index").alias("predicted"))
+    judged = predicted.join(agreed, "image_file").select("run_date", "run_id", "true_class", "predicted")
+    # A file counts for its true class and for the predicted one; once for both if they are the same.
+    hit = F.coalesce(F.col("true_class") == F.col("predicted"), F.lit(False))
+    true_side = F.struct(F.col("true_class").alias("class"), F.lit(1).alias("labelled"), hit.cast("int").alias("predicted"))
+    other_side = F.struct(F.col("predicted").alias("class"), F.lit(0).alias("labelled"), F.lit(1).alias("predicted"))
+    sides = F.when(hit | F.col("predicted").isNull(), F.array(true_side)).otherwise(F.array(true_side, other_side))
+    each = judged.select("run_date", "run_id", F.inline(sides))
+    counted = each.groupBy("run_date", "run_id", "class").agg(
+        F.sum("labelled").alias("labelled_cnt"), F.sum("predicted").alias("predicted_cnt"), F.sum(F.col("labelled") * F.col("predicted")).alias("correct_cnt")
+    )
+    share = lambda of: F.try_divide("correct_cnt", of)
+    return counted.withColumn("precision", share("predicted_cnt")).withColumn("recall", share("labelled_cnt"))
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the analyses above.
 
 NEWEST_CLASS_PER_IMAGE_SQL = """
@@ -95,3 +132,31 @@ SELECT run_id, image_file, predicted_class_index,
         || coalesce(predicted_class_index, 'None') || '/' || regexp_extract(image_file, '[^/]*$') AS destination
 FROM prediction_log
 """
+
+CLASSES_BY_GROUP_SQL = """
+WITH newest AS (
+    SELECT image_file, predicted_class_index, row_number() OVER (
+        PARTITION BY image_file ORDER BY run_date DESC, run_id DESC, predicted_class_index DESC NULLS LAST) AS n
+    FROM prediction_log),
+images AS (
+    SELECT predicted_class_index, regexp_extract(regexp_extract(image_file, '[^/]*$'), '[0-9]{10}') AS article_id FROM newest WHERE n = 1),
+groups AS (SELECT article_id, min(product_group_name) AS product_group_name FROM articles GROUP BY article_id)
+SELECT predicted_class_index, product_group_name, count(*) AS image_cnt,
+    count(*) / sum(count(*)) OVER (PARTITION BY predicted_class_index) AS class_share
+FROM images LEFT JOIN groups USING (article_id) GROUP BY predicted_class_index, product_group_name
+"""
+
+ACCURACY_PER_CLASS_SQL = """
+WITH agreed AS (
+    SELECT image_file, min(trim(labelled_class)) AS true_class FROM image_labels WHERE labelled_class IS NOT NULL
+    GROUP BY image_file HAVING count(DISTINCT trim(labelled_class)) = 1),
+judged AS (
+    SELECT run_date, run_id, true_class, max(predicted_class_index) AS predicted
+    FROM prediction_log JOIN agreed USING (image_file) GROUP BY run_date, run_id, image_file, true_class),
+classes AS (SELECT run_date, run_id, true_class AS class FROM judged UNION SELECT run_date, run_id, predicted FROM judged WHERE predicted IS NOT NULL)
+SELECT c.run_date, c.run_id, class, count(*) FILTER (WHERE true_class = class) AS labelled_cnt,
+    count(*) FILTER (WHERE predicted = class) AS predicted_cnt,
+    count(*) FILTER (WHERE true_class = class AND predicted = class) AS correct_cnt,
+    correct_cnt / nullif(predicted_cnt, 0) AS precision, correct_cnt / nullif(labelled_cnt, 0) AS recall
+FROM classes c JOIN judged j ON c.run_date = j.run_date AND c.run_id = j.run_id GROUP BY ALL
+"""

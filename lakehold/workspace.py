@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,6 +33,24 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/lakehold-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as it is now to a run folder and return a DataFrame that reads it.
+
+    Later steps read the files instead of computing it again, also after executors are lost or the
+    tables behind it have changed.
+    """
+    folder = new_run_folder(spark, label)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders directly in ``folder``; none if it doesn't exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+
+
 def local_path(uri: str) -> str:
     """Turn a ``file:`` URI or plain path into a local filesystem path."""
     if uri.startswith("file://"):

@@ -4,7 +4,7 @@ import math
 
 import duckdb
 
-TABLES = ("transactions", "customers", "articles", "image_files", "prediction_log", "object_listing", "dag_runs")
+TABLES = ("transactions", "customers", "articles", "image_files", "prediction_log", "object_listing", "dag_runs", "image_labels")
 
 
 def duck(tables_dir):

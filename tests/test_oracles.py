@@ -3,7 +3,8 @@ and on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from lakehold.plans import audits, catalog_jobs, loads, predictions, reports, runs
+from lakehold.plans import audits, catalog_jobs, customer_value, loads, maintenance, predictions, reports, runs, sales_analysis
+from lakehold.streaming import sales as sales_streams
 
 from tests.helpers import duck, same_as_sql
 
@@ -51,6 +52,13 @@ CASES = [
     (predictions.class_counts_per_run, predictions.FILES_PER_CLASS_AND_RUN_SQL),
     (predictions.repeated_predictions, predictions.REPEATED_PREDICTIONS_SQL),
     (predictions.route_plan, predictions.LOGGED_DESTINATIONS_SQL),
+    (predictions.predicted_classes_by_product_group, predictions.CLASSES_BY_GROUP_SQL),
+    (predictions.predictor_accuracy, predictions.ACCURACY_PER_CLASS_SQL),
+    (maintenance.erase_customers, maintenance.ERASED_PER_PARTITION_SQL),
+    (maintenance.export_customer_data, maintenance.EXPORTED_ROWS_SQL),
+    (customer_value.bucketed_customer_value, customer_value.CUSTOMER_VALUE_SQL),
+    (sales_streams.close_sales_months, sales_streams.CLOSED_MONTHS_SQL),
+    (sales_analysis.customer_retention, sales_analysis.RETENTION_SQL),
 ]
 
 
