@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakehold.llm.licenses import GAPS
@@ -21,6 +21,8 @@ from lakehold.llm.text import stored
 
 #: Coordinates of the largest partition; they are bits of one long.
 COORDINATES = 32
+#: Items of fewer shingles are looked up by all of them: so few coordinates could name only missing ones.
+FEW = 8
 #: Rows up to which a table of shingles (about 100 bytes each) or ids is broadcast.
 BROADCAST_ROWS = 200_000
 
@@ -75,16 +77,19 @@ def _contained(docs: DataFrame, bench: DataFrame, n: int, containment: float) ->
     # Partition p holds the items with 2^p to 2^(p+1) - 1 shingles and uses 2^p coordinates, COORDINATES at most.
     used = F.expr(f"least({COORDINATES}, shiftleft(1, int(floor(log2(n_shingles)))))")
     sketch = (
-        full.groupBy("_item").agg(F.count(F.lit(1)).alias("n_shingles"), *coordinates)
+        full.groupBy("_item").agg(F.count(F.lit(1)).alias("n_shingles"), *coordinates).where(F.col("n_shingles") >= FEW)
         .select("_item", used.alias("used"), F.posexplode(F.array(*[f"c{j}" for j in range(COORDINATES)])).alias("j", "h")).where("j < used")
         .groupBy("_item", "used", "h").agg(F.expr("bit_or(shiftleft(1L, j))").alias("bits"))
     )
-    sketch = stored(spark, sketch, "benchmark-sketch")
+    few = full.select("_item", "h").join(sizes.where(F.col("n_shingles") < FEW), "_item")
+    numbered = few.withColumn("j", F.row_number().over(Window.partitionBy("_item").orderBy("h")) - 1)
+    whole = numbered.select("_item", F.col("n_shingles").cast("int").alias("used"), "h", F.expr("shiftleft(1L, j)").alias("bits"))
+    sketch = stored(spark, sketch.union(whole), "benchmark-sketch")
     hits = (
         _shingles(docs, ["_doc"], n).join(_maybe_broadcast(sketch), "h")
         .groupBy("_doc", "_item", "used").agg(F.bit_count(F.expr("bit_or(bits)")).alias("hits"))
     )
-    # Four standard deviations below the threshold: an item at the threshold is missed once in 30,000 times.
+    # Four standard deviations below the threshold: an item at the threshold is missed once in 10,000 times.
     slack = F.lit(4 * math.sqrt(containment * (1 - containment))) / F.sqrt("used")
     candidates = stored(spark, hits.where(F.col("hits") >= F.col("used") * (F.lit(containment) - slack)).select("_doc", "_item"), "benchmark-candidates")
 

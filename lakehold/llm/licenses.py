@@ -1,9 +1,9 @@
 """Licence detection: ordered signature rules over whole texts.
 
 The text is normalised to lower-case words. Rules run only on texts that hold
-their keyword; each gives the intervals it matches. A detection that lies
-inside another one goes, and where two overlap in part the one whose rule has
-priority stays. Everything is a column expression on the row itself, so a scan
+their keyword; each gives the intervals it matches. Where two overlap in part the
+one whose rule has priority stays, and then a detection that lies inside another
+one goes. Everything is a column expression on the row itself, so a scan
 needs no shuffle.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakehold.llm.license_rules import Rule, license_rules
-from lakehold.llm.text import ascii_lower
+from lakehold.llm.text import ascii_lower, let, running, unused
 
 #: Between words: every ASCII character but digits and letters.
 GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -37,30 +37,40 @@ def _matches(text: Column, rule: Column) -> Column:
     """All intervals of ``text`` that ``rule`` matches, as detections."""
     gaps = F.regexp_extract_all(text, rule["pattern"], F.lit(1))
     found = F.regexp_extract_all(text, rule["pattern"], F.lit(2))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{DETECTION}>").alias("found"))
+    ends = running(F.zip_with(gaps, found, lambda gap, hit: F.length(gap) + F.length(hit)), lambda x, y: x + y)
+    return F.zip_with(found, ends, lambda hit, end: F.struct(
+        (end - F.length(hit)).alias("start"), end.alias("stop"), *[rule[c].alias(c) for c in ("priority", "label", "kind", "score")]))
 
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + F.length(x["gap"])
-        end = begin + F.length(x["hit"])
-        one = F.struct(begin.alias("start"), end.alias("stop"), rule["priority"].alias("priority"), rule["label"].alias("label"), rule["kind"].alias("kind"), rule["score"].alias("score"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(one)).alias("found"))
 
-    return F.aggregate(F.arrays_zip(gaps.alias("gap"), found.alias("hit")), start, step)["found"]
+def _settled(found: Column) -> Column:
+    """The detections that stay of some that overlap: priority first, then containment.
+
+    By priority, the longer first, each stays that doesn't cross the end of one that stays already. Then
+    those go that lie inside another one.
+    """
+    ranked = F.array_sort(F.transform(found, lambda d: F.struct(d["priority"].alias("p"), (d["start"] - d["stop"]).alias("l"), d["start"].alias("s"), d.alias("d"))))
+    inside = lambda a, b: (a["start"] >= b["start"]) & (a["stop"] <= b["stop"])
+    crosses = lambda a, b: (a["start"] < b["stop"]) & (b["start"] < a["stop"]) & ~inside(a, b) & ~inside(b, a)
+    add = lambda kept, x: F.when(F.exists(kept, lambda k: crosses(k, x["d"])), kept).otherwise(F.concat(kept, F.array(x["d"])))
+    kept = F.aggregate(ranked, F.array().cast(f"array<{DETECTION}>"), add)
+    same = lambda a, b: (a["start"] == b["start"]) & (a["stop"] == b["stop"])
+    return let(kept, lambda k: F.filter(k, lambda d, i: ~F.exists(F.transform(k, lambda o, j: inside(d, o) & (~same(d, o) | (j < i))), lambda covered: covered)))
 
 
 def _resolved(found: Column) -> Column:
-    """Sweep detections from left to right: contained ones go, priority settles partial overlaps."""
-    order = F.transform(found, lambda d: F.struct(d["start"].alias("start"), (-d["stop"]).alias("back"), d["priority"].alias("priority"), d.alias("d")))
-    empty = F.struct(F.array().cast(f"array<{DETECTION}>").alias("kept"), F.lit(None).cast(DETECTION).alias("last"))
+    """All detections that stay, from left to right. Only those of one overlapping row are compared."""
+    order = F.array_sort(F.transform(found, lambda d: F.struct(d["start"].alias("start"), d["stop"].alias("stop"), d["priority"].alias("priority"), d.alias("d"))))
 
-    def step(state: Column, x: Column) -> Column:
-        d, last = x["d"], state["last"]
-        apart = last.isNull() | (d["start"] >= last["stop"])
-        wins = (d["stop"] > last["stop"]) & (d["priority"] < last["priority"])
-        kept = F.when(apart & last.isNotNull(), F.concat(state["kept"], F.array(last))).otherwise(state["kept"])
-        return F.struct(kept.alias("kept"), F.when(apart | wins, d).otherwise(last).alias("last"))
+    def rows(x: Column) -> Column:
+        reach = running(F.transform(x, lambda d: d["stop"]), F.greatest)
+        begins = F.zip_with(F.transform(x, lambda d, i: F.struct(d["start"].alias("start"), i.alias("i"))), F.concat(F.array(F.lit(-1)), reach), lambda d, before: F.when(d["start"] >= before, d["i"]))
+        firsts = F.array_compact(begins)
+        row = lambda at: lambda i, j: F.slice(x, i + 1, F.coalesce(F.get(at, j + 1), F.size(x)) - i)
+        return let(firsts, lambda at: F.transform(at, row(at)))
 
-    return F.aggregate(F.array_sort(order), empty, step, lambda s: F.when(s["last"].isNull(), s["kept"]).otherwise(F.concat(s["kept"], F.array(s["last"]))))
+    each = lambda row: F.array_sort(_settled(F.transform(row, lambda x: x["d"])))
+    settled = let(order, lambda x: F.flatten(F.transform(rows(x), each)))
+    return F.when(F.size(found) == 0, F.array().cast(f"array<{DETECTION}>")).otherwise(settled)
 
 
 def scan_licenses(documents: DataFrame, text: str = "text", rules: list[Rule] | None = None) -> DataFrame:
@@ -80,31 +90,32 @@ def scan_licenses(documents: DataFrame, text: str = "text", rules: list[Rule] |
     Input columns with one of these names are replaced.
     """
     names = ("n_words", "n_base", "first_word", "last_word", "base_labels", "detections", "labels", "score")
-    kept = [c for c in documents.columns if c.lower() not in names]
+    kept = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in names]
+    norm, cut, base = unused(documents, "words", "pieces", "base")
     phrases = "|".join(PHRASES)
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.coalesce(documents[text], F.lit("")), GAPS, " ")), F.lit(" "))
-    df = documents.select(*[documents[c] for c in kept], words.alias("_words"))
+    df = documents.select(*kept, words.alias(norm))
     blanks = lambda c: F.length(c) - F.length(F.replace(c, F.lit(" "), F.lit("")))
-    low = F.lower(F.col("_words"))
+    low = F.lower(F.col(norm))
     gate = F.lit(False)
     for root in ROOTS:
         gate = gate | F.contains(low, F.lit(root))
-    df = df.select(*kept, F.when(F.col("_words") == "  ", 0).otherwise(blanks(F.col("_words")) - 1).cast("long").alias("n_words"),
-                   F.when(gate, ascii_lower(F.col("_words"))).alias("_words"))
+    df = df.select(*kept, F.when(F.col(norm) == "  ", 0).otherwise(blanks(F.col(norm)) - 1).cast("long").alias("n_words"),
+                   F.when(gate, ascii_lower(F.col(norm))).alias(norm))
     # Cut before every phrase: the pieces' words give the positions.
-    df = df.withColumn("_pieces", F.when(F.col("_words").rlike(f" (?:{phrases}) "), F.split("_words", f"(?<= )(?=(?:{phrases}) )")))
-    found = F.flatten(F.transform(F.filter(_rule_array(license_rules() if rules is None else rules), lambda r: F.contains(F.col("_words"), r["keyword"])), lambda r: _matches(F.col("_words"), r)))
-    df = df.withColumn("detections", F.when(F.col("_words").isNotNull(), _resolved(found)).otherwise(F.array().cast(f"array<{DETECTION}>")))
-    base = F.array_compact(F.array(*[F.when(F.contains(F.col("_words"), F.lit(f" {p} ")), F.lit(label)) for p, label in PHRASES.items()]))
-    df = df.withColumn("_base", F.array_sort(F.array_distinct(base)))
+    df = df.withColumn(cut, F.when(F.col(norm).rlike(f" (?:{phrases}) "), F.split(norm, f"(?<= )(?=(?:{phrases}) )")))
+    found = F.flatten(F.transform(F.filter(_rule_array(license_rules() if rules is None else rules), lambda r: F.contains(F.col(norm), r["keyword"])), lambda r: _matches(F.col(norm), r)))
+    df = df.withColumn("detections", F.when(F.col(norm).isNotNull(), let(found, _resolved)).otherwise(F.array().cast(f"array<{DETECTION}>")))
+    named = F.array_compact(F.array(*[F.when(F.contains(F.col(norm), F.lit(f" {p} ")), F.lit(label)) for p, label in PHRASES.items()]))
+    df = df.withColumn(base, F.array_sort(F.array_distinct(named)))
     return df.select(
         *kept,
         "n_words",
-        F.when(F.col("_pieces").isNull(), 0).otherwise(F.size("_pieces") - 1).cast("long").alias("n_base"),
-        (blanks(F.element_at("_pieces", 1)) - 1).cast("long").alias("first_word"),
-        (F.col("n_words") - blanks(F.element_at("_pieces", -1))).cast("long").alias("last_word"),
-        F.array_join("_base", ",").alias("base_labels"),
+        F.when(F.col(cut).isNull(), 0).otherwise(F.size(cut) - 1).cast("long").alias("n_base"),
+        (blanks(F.element_at(cut, 1)) - 1).cast("long").alias("first_word"),
+        (F.col("n_words") - blanks(F.element_at(cut, -1))).cast("long").alias("last_word"),
+        F.array_join(base, ",").alias("base_labels"),
         "detections",
-        F.array_join(F.array_sort(F.array_distinct(F.concat("_base", F.transform("detections", lambda d: d["label"])))), ",").alias("labels"),
+        F.array_join(F.array_sort(F.array_distinct(F.concat(base, F.transform("detections", lambda d: d["label"])))), ",").alias("labels"),
         F.coalesce(F.array_max(F.transform("detections", lambda d: d["score"])), F.lit(0.0)).alias("score"),
     )

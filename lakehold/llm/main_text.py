@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container
 from html.parser import HTMLParser
 
 import numpy as np
@@ -20,38 +21,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 #: Elements whose text is never part of an article.
-DROPPED = frozenset("head script style noscript template nav footer aside button select option textarea label iframe object svg canvas audio video dialog menu".split())
+DROPPED = frozenset("head script style noscript template nav footer aside button select option textarea iframe object svg canvas audio video dialog menu".split())
 #: Words in an element's class, id or role that mark it as page furniture.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer gdpr header login menu menubar modal nav navbar"
     " navigation newsletter notice notification pager pagination popup promo promotion related reply replies search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Marks that never mean anything else.
+CERTAIN = frozenset(
+    "ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer form gdpr hidden aria-hidden menu menubar modal nav navbar navigation"
+    " newsletter pager pagination related replies sidebar sponsored".split()
+)
+#: Words that tell the header of a text from the page's.
+TITLED = frozenset("article blog content entry news post section story".split())
 #: Marks that say what a layout has or lacks, such as has-sidebar or no-banner.
 LAYOUT = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that end where the next of them starts.
 UNCLOSED = frozenset("p li dt dd tr td th".split())
 ARTICLES = ("article", "main")
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 #: Elements that are a part of a text, never the whole of it.
 PARTS = frozenset((*HEADINGS, *"p li dt dd ul ol dl blockquote pre figure figcaption caption summary address tr thead tbody tfoot".split()))
+#: Elements in which whatever is inline belongs to the text.
+TEXT_BLOCKS = frozenset((*HEADINGS, *"p dd blockquote pre figcaption caption summary".split()))
 #: Characters a tag from which a block is text for certain. More don't count, or one long paragraph would make the others look like none.
 FULL = 80
 
 
 class _Lines(HTMLParser):
-    """Blocks of text in page order: text, tags, whether it's furniture, and the elements around it."""
+    """A page's elements, each with its parent, and its blocks of text in page order.
+
+    Elements are numbered as they start, so a parent always comes before its children.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, number, dropped
-        self.marked: set[int] = set()  # elements that are furniture by their marks, unless the page's text is in them
-        self.around_title: set[int] = set()
-        self.around_main: set[int] = set()
-        self.lines: list[tuple[str, int, bool, tuple[int, ...]]] = []
-        self.plain: list[int] = []  # characters of each line outside links
-        self.names = ["page"]
+        self.names, self.parents, self.dropped = ["page"], [0], [False]
+        self.marked: dict[int, bool] = {}  # elements that look like furniture, and whether they surely are
+        self.open = [0]
+        self.is_open = Counter[str]()
+        self.lines: list[tuple[str, int, int, int]] = []  # text, tags, characters outside links, element
         self.text: list[str] = []
         self.tags = 0
         self.in_link = False
@@ -65,27 +76,37 @@ class _Lines(HTMLParser):
             text = " ".join("".join(self.text).split())
             self.text = []
             if text:
-                self.lines.append((text, self.tags, bool(self.open) and self.open[-1][2], tuple([n for _, n, _ in self.open])))
-                self.plain.append(max(0, len(text) - self.linked))
+                self.lines.append((text, self.tags, max(0, len(text) - self.linked), self.open[-1]))
                 self.tags = 0
             self.linked = 0
 
-    def is_marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        """Whether an element looks like furniture by its marks. An article may have a header of its own."""
+    def close_last(self) -> None:
+        self.is_open[self.names[self.open.pop()]] -= 1
+
+    def in_text(self) -> bool:
+        """Whether a block of text is under way, so that an inline element belongs to it."""
+        return self.names[self.open[-1]] in TEXT_BLOCKS or any(t and not t.isspace() for t in self.text)
+
+    def marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+        """Why an element looks like furniture. An article may have a header of its own."""
         if tag == "form":
-            return True
+            return {"form"}
         if tag != "header" and not attrs or tag in ("html", "body", "main"):
-            return False
-        marks = {w for k, v in attrs if v and k in ("class", "id", "role") for w in re.split(r"[^a-z]+", LAYOUT.sub(" ", v.lower()))} & FURNITURE
-        if tag == "header" or marks == {"header"}:
-            return not any(t in ARTICLES for t, _, _ in self.open)
-        return bool(marks) or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
+            return set()
+        words = {w for k, v in attrs if v and k in ("class", "id", "role") for w in re.split(r"[^a-z]+", LAYOUT.sub(" ", v.lower()))}
+        found = words & FURNITURE
+        if tag == "header" or found == {"header"}:
+            return set() if words & TITLED or any(self.is_open[t] for t in ARTICLES) else {"header"}
+        return found or {k for k, v in attrs if k == "hidden" or k == "aria-hidden" and v == "true"}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
-        dropped = tag in DROPPED
-        marked = not dropped and self.is_marked(tag, attrs)
-        if tag in INLINE and not dropped and not marked:
+        inline = tag in INLINE and (tag != "label" or not self.is_open["form"])
+        if tag in INLINE and self.in_text():
+            inline, marks = True, set()
+        else:
+            marks = set() if tag in DROPPED else self.marks(tag, attrs)
+        if inline and not marks:
             if tag == "br":
                 self.text.append(" ")
             elif tag == "a":
@@ -94,14 +115,16 @@ class _Lines(HTMLParser):
         self.flush()
         if tag in VOID:
             return
-        while self.open and self.open[-1][0] in UNCLOSED and (self.open[-1][0] == tag or self.open[-1][0] == "p"):
-            self.open.pop()
+        while (last := self.names[self.open[-1]]) in UNCLOSED and last in (tag, "p"):
+            self.close_last()
+        number = len(self.names)
         self.names.append(tag)
-        self.open.append((tag, len(self.names) - 1, dropped or bool(self.open) and self.open[-1][2]))
-        if marked:
-            self.marked.add(len(self.names) - 1)
-        if tag in ("h1", "main") and self.marked and not self.open[-1][2]:
-            (self.around_main if tag == "main" else self.around_title).update(n for _, n, _ in self.open)
+        self.parents.append(self.open[-1])
+        self.dropped.append(tag in DROPPED or tag == "label" or self.dropped[self.open[-1]])
+        self.open.append(number)
+        self.is_open[tag] += 1
+        if marks:
+            self.marked[number] = bool(marks & CERTAIN)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -110,116 +133,149 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if at is not None or tag not in INLINE:
+        known = self.is_open[tag] > 0
+        if known or tag not in INLINE:
             self.flush()
         if tag == "a" or tag not in INLINE:  # a link that was never closed ends with its block
             self.in_link = False
-        if at is not None:
-            del self.open[at:]
+        if known:
+            while self.names[self.open[-1]] != tag:
+                self.close_last()
+            self.close_last()
 
     def handle_data(self, data: str) -> None:
         self.text.append(data)
         if self.in_link:
             self.linked += len(" ".join(data.split()))
 
-
-def _without_marked(parser: _Lines) -> list[tuple[str, int, bool, tuple[int, ...]]]:
-    """The page's lines, with those in marked elements dropped as well.
-
-    A marked element that holds the page's text is a wrapper and stays; only the furniture in it goes.
-    It holds more text than all that is left without it, and the title or an article of that length.
-    Without these, nothing else on the page may be a paragraph. Long reader comments and notices do
-    not pass for wrappers, as they stand beside a text or are short.
+    def summed(self, own: dict[int, int] | Counter[int]) -> list[int]:
+        """For every element the sum of ``own`` over it and all elements in it."""
+        total = [own.get(n, 0) for n in range(len(self.names))]
+        for n in range(len(total) - 1, 0, -1):
+            total[self.parents[n]] += total[n]
+        return total
+
+    def within(self, elements: Container[int]) -> list[bool]:
+        """For every element whether it is, or lies in, one of ``elements``."""
+        inside = [0 in elements]
+        for n in range(1, len(self.names)):
+            inside.append(n in elements or inside[self.parents[n]])
+        return inside
+
+
+def _furniture(page: _Lines) -> set[int]:
+    """The marked elements that don't hold the page's text.
+
+    A marked element that does is a wrapper and stays; only the furniture in it goes. It holds more
+    text than all that is left without it, and the title or an article of that length. Without these,
+    nothing else on the page may be a paragraph. Long reader comments and notices do not pass for
+    wrappers, as they stand beside a text or are short. A mark that can mean other things as well
+    doesn't outweigh two paragraphs.
     """
-    marked = parser.marked
+    marked = page.marked
     if not marked:
-        return parser.lines
-    weight, paragraphs, articles = Counter[int](), Counter[int](), dict[int, tuple[int, ...]]()
-    for (_, _, dropped, around), plain in zip(parser.lines, parser.plain, strict=True):
-        if not dropped and not marked.isdisjoint(around):
-            for k, n in enumerate(around):
-                weight[n] += plain
-                paragraphs[n] += plain >= FULL
-                if parser.names[n] == "article":
-                    articles[n] = around[:k]
-
-    def left() -> tuple[int, int]:
-        rest = [plain for (_, _, dropped, around), plain in zip(parser.lines, parser.plain, strict=True) if not dropped and marked.isdisjoint(around)]
-        return sum(rest), sum(plain >= FULL for plain in rest)
-
-    text, full = left()
+        return set()
+    nearest = [0]  # the innermost marked element around each, or 0
+    for n in range(1, len(page.names)):
+        nearest.append(n if n in marked else nearest[page.parents[n]])
+    plain_of, full_of, own, own_full = Counter[int](), Counter[int](), Counter[int](), Counter[int]()
+    for _, _, plain, n in page.lines:
+        if not page.dropped[n]:
+            own[nearest[n]] += plain
+            own_full[nearest[n]] += plain >= FULL
+            plain_of[n] += plain
+            full_of[n] += plain >= FULL
+    weight, paragraphs = page.summed(plain_of), page.summed(full_of)
+    kept = lambda *tags: page.summed({n: 1 for n, name in enumerate(page.names) if name in tags and not page.dropped[n]})
+    titles, mains = kept("h1"), kept("main")
+    article = [0] * len(page.names)  # the longest article in each element
+    for n in range(len(article) - 1, 0, -1):
+        longest = max(article[n], weight[n] if page.names[n] == "article" else 0)
+        article[page.parents[n]] = max(article[page.parents[n]], longest)
+
+    text, full, wrappers = own[0], own_full[0], {0}
+    # An element never weighs more than those around it, so these are judged first.
     for n in sorted((n for n in marked if weight[n]), key=lambda n: (-weight[n], n)):
-        alone = not full and paragraphs[n] >= (1 if parser.names[n] == "form" else 3)
-        holds = n in parser.around_title and paragraphs[n] or alone or any(n in around and weight[a] > text for a, around in articles.items())
-        if n in parser.around_main or weight[n] > text and holds:
-            marked = marked - {n}
-            text, full = left()
-    return [(line, tags, dropped or not marked.isdisjoint(around), around) for line, tags, dropped, around in parser.lines]
+        alone = not full and paragraphs[n] >= (1 if page.names[n] == "form" else 3)
+        holds = titles[n] and paragraphs[n] or alone or article[n] > text
+        if mains[n] or weight[n] > text and holds or not marked[n] and paragraphs[n] >= 2:
+            if nearest[page.parents[n]] in wrappers:
+                wrappers.add(n)
+                text, full = text + own[n], full + own_full[n]
+    return marked.keys() - wrappers
 
 
 def main_text(html: str | None, radius: int = 2, threshold: float = 0.5) -> str:
     """The article of one page: its blocks in order, joined by line feeds; empty if there is none.
 
     ``radius`` is the Gaussian's, in lines; ``threshold`` is in standard deviations of the ratios.
+    The time taken grows in proportion to the page, however its elements are nested.
     """
     if not html:
         return ""
-    parser = _Lines()
+    page = _Lines()
     try:
-        parser.feed(html)
-        parser.close()
+        page.feed(html)
+        page.close()
     except AssertionError:  # a marked section that the parser doesn't know
-        parser = _Lines()
-        parser.feed(html.replace("<![", "&lt;!["))
-        parser.close()
-    parser.flush()
-    lines = parser.lines = _without_marked(parser)
-    if not any(not dropped for _, _, dropped, _ in lines):
+        page = _Lines()
+        page.feed(html.replace("<![", "&lt;!["))
+        page.close()
+    page.flush()
+    furniture = page.within(_furniture(page))
+    gone = [page.dropped[n] or furniture[n] for n in range(len(page.names))]
+    if all(gone[n] for *_, n in page.lines):
         return ""
-    ratio = np.array([0.0 if dropped else min(FULL, plain / max(1, tags)) for (_, tags, dropped, _), plain in zip(lines, parser.plain, strict=True)])
+    ratio = np.array([0.0 if gone[n] else min(FULL, plain / max(1, tags)) for _, tags, plain, n in page.lines])
     kernel = np.exp(-(np.arange(-radius, radius + 1) ** 2) / (2 * (radius / 2) ** 2)) if radius else np.ones(1)
     smooth = np.convolve(np.pad(ratio, radius), kernel / kernel.sum(), "valid")
     least = threshold * ratio.std()
-    content = [line for line, s in zip(lines, smooth, strict=True) if s >= least and not line[2]]
-    content = content or [line for line in lines if not line[2]]
-
-    weight = _weights(content)
-    articles = [n for n in weight if parser.names[n] in ARTICLES and 2 * weight[n] >= weight[0]]
-    if articles:
-        region = core = min(articles)  # the outermost: numbers grow inwards
+    live = [line for line in page.lines if not gone[line[3]]]
+    content = [line for line, s in zip(page.lines, smooth, strict=True) if s >= least and not gone[line[3]]] or live
+
+    weight = _weights(page, content)
+    paragraphs = page.summed(Counter(n for _, _, plain, n in content if plain >= FULL))
+    articles = {n for n, name in enumerate(page.names) if name in ARTICLES and weight[n]}
+    inner = page.within(articles)
+    outermost = [n for n in articles if not inner[page.parents[n]]]
+    headed = page.within({n for n, name in enumerate(page.names) if name in HEADINGS})
+    if 2 * sum(weight[n] for n in outermost) >= weight[0]:
+        # An article without a paragraph only announces another page.
+        whole = [n for n in outermost if paragraphs[n]] or [max(outermost, key=lambda n: weight[n])]
+        core = set(whole)
+        region = whole[0] if len(whole) == 1 else _smallest(page, page.summed(dict.fromkeys(whole, 1)), len(whole))
     else:
         # A menu beside a paragraph is smoothed up with it, so here a line needs text of its own.
-        own = [line for line, r, s in zip(lines, ratio, smooth, strict=True) if min(r, s) >= least and not line[2]] or content
-        region, core = (_container(parser, own, share) for share in (1.0, 0.9))
-    is_text = lambda plain, around: core in around or not core or plain or any(parser.names[n] in HEADINGS for n in around)
+        own = [line for line, r, s in zip(page.lines, ratio, smooth, strict=True) if min(r, s) >= least and not gone[line[3]]] or content
+        region, core = _container(page, live, headed, own, 1.0), {_container(page, live, headed, own, 0.9)}
     # Outside the core, blocks that are nothing but links are menus.
-    return "\n".join(text for (text, _, dropped, around), plain in zip(lines, parser.plain, strict=True) if not dropped and (region in around or not region) and is_text(plain, around))
+    in_region, in_core = page.within({region}), page.within(core)
+    return "\n".join(text for text, _, plain, n in live if in_region[n] and (in_core[n] or plain or headed[n]))
+
+
+def _weights(page: _Lines, lines: list[tuple[str, int, int, int]]) -> list[int]:
+    """Characters of ``lines`` in each element; 0 is the page."""
+    own = Counter[int]()
+    for text, _, _, n in lines:
+        own[n] += len(text)
+    return page.summed(own)
 
 
-def _weights(lines: list[tuple[str, int, bool, tuple[int, ...]]]) -> dict[int, int]:
-    """Characters of ``lines`` in each element around them; 0 is the page."""
-    weight = {0: 0}
-    for text, _, _, around in lines:
-        weight[0] += len(text)
-        for n in around:
-            weight[n] = weight.get(n, 0) + len(text)
-    return weight
+def _smallest(page: _Lines, total: list[int], least: float) -> int:
+    """The innermost element whose ``total`` is at least ``least``, more than half of all."""
+    return max(n for n in range(len(total)) if total[n] >= least)
 
 
-def _container(parser: _Lines, content: list[tuple[str, int, bool, tuple[int, ...]]], share: float) -> int:
+def _container(page: _Lines, live: list[tuple[str, int, int, int]], headed: list[bool], content: list[tuple[str, int, int, int]], share: float) -> int:
     """The smallest element that can hold a whole text and holds ``share`` of ``content``, with headings that stand around it."""
-    names, weight = parser.names, _weights(content)
-    region = max(n for n in weight if weight[n] >= share * weight[0])
-    path = next((around for _, _, _, around in content if region in around), ())
-    outer = [0, *path[: path.index(region)]] if region else []
-    cells = {around[-1] for _, _, _, around in content if around and names[around[-1]] in ("td", "th")}  # cells of text, not of a layout
-    while outer and (names[region] in PARTS or region in cells):
-        region = outer.pop()
-    for n in reversed(outer[1:]):
-        if not all(any(names[k] in HEADINGS for k in around) for _, _, dropped, around in parser.lines if n in around and region not in around and not dropped):
-            break
-        region = n
+    names, weight = page.names, _weights(page, content)
+    region = _smallest(page, weight, share * weight[0])
+    cells = {n for *_, n in content if names[n] in ("td", "th")}  # cells of text, not of a layout
+    while region and (names[region] in PARTS or region in cells):
+        region = page.parents[region]
+    blocks = page.summed(Counter(n for *_, n in live if not headed[n]))
+    while (outer := page.parents[region]) and blocks[outer] == blocks[region]:
+        region = outer
     return region
 
 

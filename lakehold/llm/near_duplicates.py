@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehold.llm.components import components, relabelled
-from lakehold.llm.text import BLANKS, ascii_lower, stored
+from lakehold.llm.text import BLANKS, ascii_lower, stored, unused
+from lakehold.operators.classify import BatchRows
 
 #: Bands of a sketch, and how often two sets right at the threshold may share none of them.
 BANDS, MISSED = 40, 1e-5
@@ -168,8 +169,13 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     rows without one are their own group with a null ``component_id`` and are kept. Rows that
     repeat a key fall into one group, which has the links of all their texts.
     """
+    # All Arrow work is done within, as its results are stored.
+    with BatchRows(documents.sparkSession, BATCH_ROWS):
+        return _grouped(documents, key, text, shingle_words, percent)
+
+
+def _grouped(documents: DataFrame, key: str, text: str, shingle_words: int, percent: int) -> DataFrame:
     spark = documents.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     low = documents.select(F.col(key).cast("long").alias("id"), ascii_lower(F.col(text)).alias("low"))
     rows = low.select("id", _word_hashes(F.col("low")).alias("words"))
     table = stored(spark, rows.mapInArrow(_sketches(shingle_words, percent), "id long, digest binary, n long, bands array<long>"), "sketches")
@@ -240,10 +246,11 @@ def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str
     """
     spark = documents.sparkSession
     # Stored, so that every reading gives a row the same number.
-    rows = stored(spark, documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates(rows, "_row", text, shingle_words, percent).select("_row", "component_id")
+    row = unused(documents, "row")[0]
+    rows = stored(spark, documents.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows, row, text, shingle_words, percent).select(row, "component_id")
     groups = stored(spark, groups, "row-groups")
-    rank = F.struct(F.col(key).isNull(), F.col(key), F.col("_row"))
-    best = groups.join(rows.select("_row", rank.alias("rank")), "_row").groupBy("component_id").agg(F.min("rank")["_row"].alias("_row"))
-    gone = groups.join(best, "_row", "left_anti").select("_row")
-    return rows.join(gone, "_row", "left_anti").select(*documents.columns)
+    rank = F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"), F.col(row).alias("row"))
+    best = groups.join(rows.select(row, rank.alias("rank")), row).groupBy("component_id").agg(F.min("rank")["row"].alias(row))
+    gone = groups.join(best, row, "left_anti").select(row)
+    return rows.join(gone, row, "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakehold.llm.text import stored
+from lakehold.llm.text import stored, unused
 
 #: Bits of a hash. Its sign bit is left out, so that prefixes are plain shifts.
 BITS = 63
@@ -53,20 +53,22 @@ def shard_documents(documents: DataFrame, max_bytes: int = 64 << 20, key: str =
     bits = F.when(F.col("s.depth") == 0, F.lit("all")).otherwise(F.lpad(F.bin("s.prefix"), F.col("s.depth"), F.lit("0")))
     directory = stored(spark, directory.select("cell", bits.alias("shard"), F.col("s.bytes").alias("shard_bytes")), "shard-directory")
 
+    cell, split, own, number = unused(documents, "cell", "split", "own", "number")
+    columns = [F.col(f"`{c}`") for c in kept]
     small = directory.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    located = documents.select(*kept, F.shiftright(code, BITS - depth).alias("_cell"))
-    directory = directory.withColumnRenamed("cell", "_cell")
-    placed = located.join(F.broadcast(directory) if small else directory, "_cell")
+    located = documents.select(*columns, F.shiftright(code, BITS - depth).alias(cell))
+    directory = directory.withColumnRenamed("cell", cell)
+    placed = located.join(F.broadcast(directory) if small else directory, cell)
     full = F.col("shard_bytes") > max_bytes
     if directory.where(full).isEmpty():
-        return placed.select(*kept, "shard", "shard_bytes")
+        return placed.select(*columns, "shard", "shard_bytes")
     # Equal rows over the limit: each input split numbers its own, so that no task gets them all.
-    split = placed.where(full).withColumns({"_split": F.spark_partition_id(), "_bytes": size})
-    number = F.row_number().over(Window.partitionBy("shard", "_split").orderBy(F.lit(0)))
-    page = F.floor((number - 1) / F.greatest(F.lit(1), F.floor(F.lit(max_bytes) / F.greatest(F.lit(1), F.col("_bytes")))))
-    paged = split.withColumn("_page", page).withColumn("shard", F.concat_ws("-", "shard", "_split", "_page"))
-    paged = paged.withColumn("shard_bytes", F.sum("_bytes").over(Window.partitionBy("shard")))
-    return placed.where(~full).select(*kept, "shard", "shard_bytes").unionByName(paged.select(*kept, "shard", "shard_bytes"))
+    apart = placed.where(full).withColumns({split: F.spark_partition_id(), own: size})
+    place = F.row_number().over(Window.partitionBy("shard", split).orderBy(F.lit(0)))
+    page = F.floor((place - 1) / F.greatest(F.lit(1), F.floor(F.lit(max_bytes) / F.greatest(F.lit(1), F.col(own)))))
+    paged = apart.withColumn(number, page).withColumn("shard", F.concat_ws("-", "shard", split, number))
+    paged = paged.withColumn("shard_bytes", F.sum(own).over(Window.partitionBy("shard")))
+    return placed.where(~full).select(*columns, "shard", "shard_bytes").unionByName(paged.select(*columns, "shard", "shard_bytes"))
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,33 @@ def word_count(text: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\x20\x09-\x0D]+", "w"), BLANKS, "")).cast("long")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of ``numbers`` the combination of all up to it, such as a running sum or maximum.
+
+    An aggregate that collects results copies them at every step, which takes time with the square of
+    their number. Here the reach of every entry doubles with each of a few passes.
+    """
+    reaches = lambda a: F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(a) + 1)).cast("int")), lambda j: F.pow(F.lit(2), j).cast("int"))
+    wider = lambda a, reach: F.transform(a, lambda x, i: F.when(i < reach, x).otherwise(combine(x, F.get(a, i - reach))))
+    return let(numbers, lambda a: F.aggregate(reaches(a), a, wider))
+
+
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """Column names like ``names`` that ``df`` doesn't have, for columns of an operator's own."""
+    taken, free = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        free.append(name)
+    return free
+
+
 def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and return a DataFrame that reads it.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakehold.llm.text import ascii_lower
+from lakehold.llm.text import ascii_lower, unused
 
 #: Rules that a task holds at a time; longer lists take further sweeps.
 RULES_AT_ONCE = 100_000
@@ -43,7 +43,7 @@ def _key(host: str) -> str:
     return ".".join(reversed(host.split("."))) + "."
 
 
-def _sweep(rules: list[UrlRule]):
+def _sweep(rules: list[UrlRule], own: str):
     by_host: dict[str, dict[str, UrlRule]] = defaultdict(dict)
     for r in rules:
         by_host[_key(r.host)].setdefault(r.path, r)
@@ -54,7 +54,7 @@ def _sweep(rules: list[UrlRule]):
         following, active = 0, []
         for batch in batches:
             names, verdicts = batch["rule"].to_pylist(), batch["verdict"].to_pylist()
-            for i, (key, path) in enumerate(zip(batch["_key"].to_pylist(), batch["path"].to_pylist(), strict=True)):
+            for i, (key, path) in enumerate(zip(batch[own].to_pylist(), batch["path"].to_pylist(), strict=True)):
                 while following < len(sorted_hosts) and sorted_hosts[following][0] <= key:
                     while active and not sorted_hosts[following][0].startswith(active[-1][0]):
                         active.pop()
@@ -86,13 +86,14 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], url: str = "url", oth
     All columns of ``pages`` are sorted along, so leave out page bodies.
     """
     kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
+    own, spread = unused(pages, "host_key", "spread")
     df = pages.select(*kept, F.coalesce(host_of(F.col(url)), F.lit("")).alias("host"), path_of(F.col(url)).alias("path"))
-    df = df.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(otherwise), "_key": F.when(F.col("host") == "", "").otherwise(F.concat(F.array_join(F.reverse(F.split("host", r"\.")), "."), F.lit(".")))})
+    df = df.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(otherwise), own: F.when(F.col("host") == "", "").otherwise(F.concat(F.array_join(F.reverse(F.split("host", r"\.")), "."), F.lit(".")))})
     # The second key lets the range partitions divide a frequent host.
-    df = df.withColumn("_spread", F.xxhash64(url)).repartitionByRange("_key", "_spread").sortWithinPartitions("_key").drop("_spread")
+    df = df.withColumn(spread, F.xxhash64(url)).repartitionByRange(own, spread).sortWithinPartitions(own).drop(spread)
     columns = [c for c in df.columns if c not in ("rule", "verdict")] + ["rule", "verdict"]
     schema = T.StructType([T.StructField(c, df.schema[c].dataType) for c in columns])
     ordered = sorted(rules, key=lambda r: _key(r.host))
     for start in range(0, len(ordered), RULES_AT_ONCE):
-        df = df.mapInArrow(_sweep(ordered[start : start + RULES_AT_ONCE]), schema)
+        df = df.mapInArrow(_sweep(ordered[start : start + RULES_AT_ONCE], own), schema)
     return df.select(*kept, "host", "path", "rule", "verdict")
