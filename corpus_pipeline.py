@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehold.llm import contamination, mixing, near_duplicates, queries, sharding, toxicity
-from lakehold.llm.text import stored
+from lakehold.llm.text import stored, unused
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -28,9 +28,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
     # Keys can be missing or have several texts, so each text is judged by itself.
-    texts = docs.withColumn("_text_id", F.xxhash64("doc_id", "text"))
-    leaks = contamination.find_contained(texts, queries.table(spark, tables_dir, "benchmark"), key="_text_id")
-    return texts.join(leaks.select("_text_id").distinct(), "_text_id", "left_anti").select(*docs.columns)
+    text_id = unused(docs, "text_id")[0]
+    texts = docs.withColumn(text_id, F.xxhash64("doc_id", "text"))
+    leaks = contamination.find_contained(texts, queries.table(spark, tables_dir, "benchmark"), key=text_id)
+    return texts.join(leaks.select(text_id).distinct(), text_id, "left_anti").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
