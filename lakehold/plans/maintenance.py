@@ -46,7 +46,8 @@ def erase_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns, for each partition of either table, the rows erased and the rows left.
     """
     customers = read_table_file(spark, tables_dir, "customers")
-    left = written(spark, customers.where("club_member_status = 'LEFT CLUB' and customer_id is not null").select("customer_id").distinct(), "customers-to-erase")
+    # Read anew from the delivery each time: a stored list would keep the ids that are to go.
+    left = customers.where("club_member_status = 'LEFT CLUB' and customer_id is not null").select("customer_id").distinct()
     reports = []
     for spec in (CUSTOMERS, TRANSACTIONS):
         _, target = load_table(spark, tables_dir, spec)
