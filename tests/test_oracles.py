@@ -71,7 +71,9 @@ ODD_CASES = [c for c in CASES if c[0] in (
     audits.duplicate_keys, audits.duplicate_rows, audits.conflicting_key_versions, audits.null_key_counts,
     audits.json_report, audits.result_csv_roundtrip, audits.audit_transactions, audits.audit_reports_json,
     loads.ingest_transactions_parquet_by_month, reports.late_rows_report, runs.latest_per_key,
-    predictions.latest_prediction_per_image, predictions.route_plan,
+    predictions.latest_prediction_per_image, predictions.route_plan, predictions.predicted_classes_by_product_group,
+    predictions.predictor_accuracy, maintenance.erase_customers, maintenance.export_customer_data,
+    customer_value.bucketed_customer_value, sales_streams.close_sales_months, sales_analysis.customer_retention,
 )]
 
 
