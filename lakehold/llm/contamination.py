@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from lakehold.llm.licenses import GAPS
 from lakehold.llm.text import stored
+from lakehold.operators.bloom import possibly_listed
 
 #: Coordinates of the largest partition; they are bits of one long.
 COORDINATES = 32
 #: Items of fewer shingles are looked up by all of them: so few coordinates could name only missing ones.
 FEW = 8
-#: Rows up to which a table of shingles (about 100 bytes each) or ids is broadcast.
+#: Rows up to which the items' coordinates (about 100 bytes each) are broadcast.
 BROADCAST_ROWS = 200_000
 
 
@@ -32,12 +33,28 @@ def _words(text: Column) -> Column:
     return F.when(clean != "", F.split(clean, " ")).otherwise(F.array().cast("array<string>"))
 
 
-def _shingles(df: DataFrame, keep: list[str], n: int) -> DataFrame:
-    """One row per place of ``df.words`` where ``n`` words start, with their hash and text."""
+def _shingles(df: DataFrame, keep: list[str], lengths: list[int]) -> DataFrame:
+    """One row per place of ``df.words`` where a shingle of one of ``lengths`` starts, with its hash ``h``.
+
+    :func:`_with_text` adds its text, which few places need.
+    """
     # The outer form keeps Spark from adding a filter that would split every text twice.
-    at = df.select(*keep, "words", F.explode_outer(F.when(F.size("words") >= n, F.sequence(F.lit(0), F.size("words") - n))).alias("i"))
-    parts = [F.get("words", F.col("i") + k) for k in range(n)]
-    return at.where(F.col("i").isNotNull()).select(*keep, F.xxhash64(*parts).alias("h"), F.concat_ws(" ", *parts).alias("shingle"))
+    shortest = min(lengths)
+    at = df.select(*keep, "words", F.explode_outer(F.when(F.size("words") >= shortest, F.sequence(F.lit(0), F.size("words") - shortest))).alias("i"))
+    if len(lengths) == 1:
+        each = at.where(F.col("i").isNotNull()).select(*keep, "words", "i", F.lit(shortest).alias("n"))
+    else:
+        each = at.select(*keep, "words", "i", F.explode(F.array(*map(F.lit, lengths))).alias("n")).where(F.col("i") + F.col("n") <= F.size("words"))
+    return each.select(*keep, "words", "i", "n", F.xxhash64(*_parts(max(lengths))).alias("h"))
+
+
+def _parts(longest: int) -> list[Column]:
+    """The ``n`` words from place ``i``; hashing and joining skip the nulls behind them."""
+    return [F.when(F.col("n") > k, F.get("words", F.col("i") + k)) for k in range(longest)]
+
+
+def _with_text(places: DataFrame, keep: list[str], lengths: list[int]) -> DataFrame:
+    return places.select(*keep, "h", F.concat_ws(" ", *_parts(max(lengths))).alias("shingle"))
 
 
 def _maybe_broadcast(df: DataFrame) -> DataFrame:
@@ -51,58 +68,52 @@ def find_contained(documents: DataFrame, items: DataFrame, key: str = "doc_id",
     ``n_found`` (those that the document holds) and ``containment`` (their share, at least the
     parameter). Words are runs of letters, digits and non-ASCII characters, lower-cased. An item
     with fewer words than a shingle is searched as one phrase. Items and documents without words,
-    and rows without a key, match nothing; repeated keys count as one text each in turn, and a
-    pair is reported once, with the union of what was found.
+    and rows without a key, match nothing. If an item key has several texts, each is searched and the
+    one found best is reported; the texts of a repeated document key count as one document.
+
+    Documents are read once, whatever the number and length of the items. Only places whose shingle
+    passes a filter of all the items' shingles are stored and searched further.
     """
     spark = documents.sparkSession
     docs = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("_doc"), _words(F.col(text)).alias("words"))
-    bench = items.where(F.col(item_key).isNotNull()).select(F.col(item_key).alias("_item"), _words(F.col(text)).alias("words"))
+    bench = items.where(F.col(item_key).isNotNull()).select(F.struct(F.col(item_key).alias("key"), F.xxhash64(_words(F.col(text))).alias("text")).alias("_item"), _words(F.col(text)).alias("words"))
+    length = F.least(F.size("words"), F.lit(shingle_words))
     # At most shingle_words rows: the phrase lengths in use.
-    sizes = [r[0] for r in bench.select(F.least(F.size("words"), F.lit(shingle_words)).alias("n")).where("n > 0").distinct().collect()]
-    pairs = None
-    for n in sorted(sizes):
-        same = bench.where(F.least(F.size("words"), F.lit(shingle_words)) == n)
-        found = _contained(docs, same, n, containment)
-        pairs = found if pairs is None else pairs.union(found)
-    if pairs is None:
-        pairs = docs.crossJoin(bench).where(F.lit(False)).select("_doc", "_item", F.lit(0).cast("long").alias("n_shingles"), F.lit(0).cast("long").alias("n_found"), F.lit(0.0).alias("containment"))
-    return pairs.select(F.col("_doc").alias(key), F.col("_item").alias(item_key), "n_shingles", "n_found", "containment")
-
-
-def _contained(docs: DataFrame, bench: DataFrame, n: int, containment: float) -> DataFrame:
-    spark = docs.sparkSession
-    full = stored(spark, _shingles(bench, ["_item"], n).distinct(), "benchmark-shingles")
-    sizes = full.groupBy("_item").agg(F.count(F.lit(1)).alias("n_shingles"))
+    lengths = sorted(r[0] for r in bench.select(length.alias("n")).where("n > 0").distinct().collect())
+    if not lengths:
+        lengths = [shingle_words]
+    own = _shingles(bench, ["_item"], lengths).where(F.col("n") == length)
+    known = stored(spark, _with_text(own, ["_item"], lengths).distinct(), "benchmark-shingles")
+    listed = possibly_listed(_shingles(docs, ["_doc"], lengths), "h", known.select("h"))
+    places = stored(spark, _with_text(listed, ["_doc"], lengths), "benchmark-places")
+
+    sizes = known.groupBy("_item").agg(F.count(F.lit(1)).alias("n_shingles"))
+    hits = (
+        places.select("_doc", "h").join(_maybe_broadcast(stored(spark, _sketch(known, sizes), "benchmark-sketch")), "h")
+        .groupBy("_doc", "_item", "used").agg(F.bit_count(F.expr("bit_or(bits)")).alias("hits"))
+    )
+    # Four standard deviations below the threshold: an item at the threshold is missed once in 10,000 times.
+    slack = F.lit(4 * math.sqrt(containment * (1 - containment))) / F.sqrt("used")
+    candidates = hits.where(F.col("hits") >= F.col("used") * (F.lit(containment) - slack)).select("_doc", "_item")
+
+    # Joined by document and shingle, so that neither a frequent shingle nor a frequent item gathers in one task.
+    found = candidates.join(known, "_item").join(places, ["_doc", "h", "shingle"], "left_semi").groupBy("_doc", "_item").agg(F.count(F.lit(1)).alias("n_found"))
+    share = F.col("n_found") / F.col("n_shingles")
+    pairs = found.join(sizes, "_item").select("_doc", "_item.key", F.struct(share.alias("containment"), "n_shingles", "n_found").alias("best")).where(F.col("best.containment") >= containment)
+    best = pairs.groupBy("_doc", "key").agg(F.max("best").alias("best"))
+    return best.select(F.col("_doc").alias(key), F.col("key").alias(item_key), "best.n_shingles", "best.n_found", "best.containment")
+
+
+def _sketch(known: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The MinHash coordinates of every item: the shingles to look up, ``bits`` telling which coordinates name them."""
     coordinates = [F.min_by("h", F.xxhash64("h", F.lit(j))).alias(f"c{j}") for j in range(COORDINATES)]
     # Partition p holds the items with 2^p to 2^(p+1) - 1 shingles and uses 2^p coordinates, COORDINATES at most.
     used = F.expr(f"least({COORDINATES}, shiftleft(1, int(floor(log2(n_shingles)))))")
     sketch = (
-        full.groupBy("_item").agg(F.count(F.lit(1)).alias("n_shingles"), *coordinates).where(F.col("n_shingles") >= FEW)
+        known.groupBy("_item").agg(F.count(F.lit(1)).alias("n_shingles"), *coordinates).where(F.col("n_shingles") >= FEW)
         .select("_item", used.alias("used"), F.posexplode(F.array(*[f"c{j}" for j in range(COORDINATES)])).alias("j", "h")).where("j < used")
         .groupBy("_item", "used", "h").agg(F.expr("bit_or(shiftleft(1L, j))").alias("bits"))
     )
-    few = full.select("_item", "h").join(sizes.where(F.col("n_shingles") < FEW), "_item")
+    few = known.select("_item", "h").join(sizes.where(F.col("n_shingles") < FEW), "_item")
     numbered = few.withColumn("j", F.row_number().over(Window.partitionBy("_item").orderBy("h")) - 1)
-    whole = numbered.select("_item", F.col("n_shingles").cast("int").alias("used"), "h", F.expr("shiftleft(1L, j)").alias("bits"))
-    sketch = stored(spark, sketch.union(whole), "benchmark-sketch")
-    hits = (
-        _shingles(docs, ["_doc"], n).join(_maybe_broadcast(sketch), "h")
-        .groupBy("_doc", "_item", "used").agg(F.bit_count(F.expr("bit_or(bits)")).alias("hits"))
-    )
-    # Four standard deviations below the threshold: an item at the threshold is missed once in 10,000 times.
-    slack = F.lit(4 * math.sqrt(containment * (1 - containment))) / F.sqrt("used")
-    candidates = stored(spark, hits.where(F.col("hits") >= F.col("used") * (F.lit(containment) - slack)).select("_doc", "_item"), "benchmark-candidates")
-
-    ids = candidates.select("_doc").distinct()
-    if ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:  # else it's cheaper to look at all documents than to shuffle their texts
-        docs = docs.join(F.broadcast(ids), "_doc", "left_semi")
-    known = full.select("h", "_item", F.col("shingle").alias("known"))
-    # Containment both ways is equality; as a plain equality it would become a join key, built for every shingle.
-    same_text = F.contains("known", "shingle") & F.contains("shingle", "known")
-    places = _shingles(docs, ["_doc"], n)
-    found = (
-        places.join(_maybe_broadcast(known), (places["h"] == known["h"]) & same_text)
-        .groupBy("_doc", "_item", known["h"]).agg(F.lit(1).alias("one")).groupBy("_doc", "_item").agg(F.count(F.lit(1)).alias("n_found"))
-    )
-    share = F.col("n_found") / F.col("n_shingles")
-    return found.join(candidates, ["_doc", "_item"], "left_semi").join(sizes, "_item").select("_doc", "_item", "n_shingles", "n_found", share.alias("containment")).where(F.col("containment") >= containment)
+    return sketch.union(numbered.select("_item", F.col("n_shingles").cast("int").alias("used"), "h", F.expr("shiftleft(1L, j)").alias("bits")))
