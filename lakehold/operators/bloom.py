@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 #: Blocks of the largest filter, about 100 MB as a broadcast. Longer lists let more rows pass, but lose none.
 MAX_BLOCKS = 1 << 22
-#: Keys for each block: 16 bits a key, so that about 1 in 100 unlisted keys pass.
-KEYS_PER_BLOCK = 4
+#: Keys for each block: 32 bits a key, so that about 1 in 500 unlisted keys pass.
+KEYS_PER_BLOCK = 2
 
 
 def _bits(h: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehold.functions.dates import sales_date
+from lakehold.operators.bloom import rows_of_keys
 from lakehold.sources.readers import read_table_file
 from lakehold.workspace import written
 
@@ -77,7 +78,22 @@ def forecast_weekly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return proof.select(starts(F.col("week") - HORIZON), "product_group_name", F.coalesce("sales", F.lit(0)).cast("long").alias("actual_cnt"), "forecast_cnt")
 
 
+def sales_to_unfinished_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All sales to customers who began to join the club but never finished, for an invitation that suits them.
+
+    The list grows with the customers, so sales are tested against a filter of it, and only those
+    that pass are shuffled to be compared with the list itself.
+    """
+    customers = read_table_file(spark, tables_dir, "customers")
+    asked = customers.where("club_member_status = 'PRE-CREATE'").select("customer_id")
+    return rows_of_keys(read_table_file(spark, tables_dir, "transactions"), "customer_id", asked)
+
+
 # Reference SQL (DuckDB, tables as views under their names).
+UNFINISHED_MEMBERS_SALES_SQL = """
+SELECT * FROM transactions WHERE customer_id IN (SELECT customer_id FROM customers WHERE club_member_status = 'PRE-CREATE')
+"""
+
 RETENTION_SQL = r"""
 WITH sales AS (
     SELECT DISTINCT customer_id, date_trunc('month', try_strptime(regexp_extract(trim(t_dat), '^(\d{4}-\d{2}-\d{2})([T ].*)?$', 1), '%Y-%m-%d')) AS m

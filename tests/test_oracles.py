@@ -54,6 +54,7 @@ CASES = [
     (predictions.route_plan, predictions.LOGGED_DESTINATIONS_SQL),
     (predictions.predicted_classes_by_product_group, predictions.CLASSES_BY_GROUP_SQL),
     (predictions.predictor_accuracy, predictions.ACCURACY_PER_CLASS_SQL),
+    (sales_analysis.sales_to_unfinished_members, sales_analysis.UNFINISHED_MEMBERS_SALES_SQL),
     (maintenance.erase_customers, maintenance.ERASED_PER_PARTITION_SQL),
     (maintenance.export_customer_data, maintenance.EXPORTED_ROWS_SQL),
     (customer_value.bucketed_customer_value, customer_value.CUSTOMER_VALUE_SQL),
