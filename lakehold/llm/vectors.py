@@ -25,8 +25,10 @@ from lakehold.llm.text import stored
 
 #: Principal axes of the grid.
 AXES = 4
-#: Vectors in a block of the sequence, and in a leaf of the recursion.
-BLOCK, LEAF = 2048, 256
+#: Numbers in a block of the sequence (4 MB). A block is sent once for each block near it, so larger ones move less.
+BLOCK_NUMBERS = 1 << 19
+#: Vectors in a leaf of the recursion.
+LEAF = 256
 #: Vectors that the axes are fitted on. They only set how much can be skipped, never what is found.
 AXES_SAMPLE = 2000
 
@@ -54,12 +56,12 @@ def _projected(axes: np.ndarray, epsilon: float):
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the blocks of a sorted partition: a new one after BLOCK rows or with another label or length."""
+    """Number the blocks of a sorted partition: a new one after BLOCK_NUMBERS numbers or with another label or length."""
     block, rows, last = (TaskContext.get().partitionId() << 32), 0, None
     for batch in batches:
         blocks, positions = [], []
         for key in zip(batch["label"].to_pylist(), batch["dim"].to_pylist(), strict=True):
-            if last is not None and (key != last or rows == BLOCK):
+            if last is not None and (key != last or rows >= max(LEAF, BLOCK_NUMBERS // key[1])):
                 block, rows = block + 1, 0
             last, rows = key, rows + 1
             blocks.append(block)
