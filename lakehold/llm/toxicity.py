@@ -26,6 +26,8 @@ from lakehold.llm.text import stored
 SAMPLE = 20_000
 #: Features of the model, at most; the size of the driver's share of the work follows from both.
 FEATURES = 20_000
+#: Feature numbers of all learned texts together, about 400 MB on the driver. Beyond it, fewer texts are learned from.
+NUMBERS = 10_000_000
 #: Features that are rarer in the sample, or less linked to the label (chi-square), are left out.
 LEAST_TEXTS, LEAST_CHI2 = 5, 12.0
 PREFIXES = (4, 5, 6)
@@ -95,8 +97,8 @@ def _index(vocabulary: dict[str, int]):
             rows = []
             for key, text, toxic in zip(pdf["id"], pdf["text"], pdf["toxic"], strict=True):
                 found = words(text)
-                rows.append((int(toxic), ids(found), ids(swapped(found, zlib.crc32(key.encode()))) if found & KINDS.keys() else None))
-            yield pd.DataFrame(rows, columns=["toxic", "own", "other"])
+                rows.append((key, int(toxic), ids(found), ids(swapped(found, zlib.crc32(key.encode()))) if found & KINDS.keys() else None))
+            yield pd.DataFrame(rows, columns=["id", "toxic", "own", "other"])
 
     return run
 
@@ -129,7 +131,7 @@ def fit(own: list[np.ndarray], toxic: np.ndarray, pairs: list[tuple[np.ndarray,
 def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", penalty: float = 1.0) -> Model:
     """Learn from labelled texts (``toxic`` 1 or 0; others are left out), ``SAMPLE`` of them at most.
 
-    Features are chosen by Spark; the driver gets each text's feature numbers only. Without a
+    Features are chosen by Spark; the driver gets each text's feature numbers only, about ``NUMBERS`` of them at most. Without a
     labelled row, or with one kind of label alone, every text scores that label's share.
     """
     spark = labelled.sparkSession
@@ -147,7 +149,10 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", toxic: s
     chosen = counts.withColumn("chi2", chi2).where(((a + b >= LEAST_TEXTS) & (F.col("chi2") >= LEAST_CHI2)) | F.col("feature").isin(known))
     names = [r["feature"] for r in chosen.orderBy(F.desc("chi2"), "feature").limit(FEATURES).collect()]
     names = list(dict.fromkeys([*names, *known]))
-    table = sample.mapInPandas(_index({f: i for i, f in enumerate(names)}), "toxic int, own array<int>, other array<int>").collect()
+    indexed = stored(spark, sample.mapInPandas(_index({f: i for i, f in enumerate(names)}), "id string, toxic int, own array<int>, other array<int>"), "labelled-features")
+    total = indexed.agg(F.sum(F.size("own") + F.coalesce(F.size("other"), F.lit(0)))).first()[0]
+    # Texts are left out by a hash of their keys, so that reruns learn from the same ones.
+    table = indexed.where(F.pmod(F.xxhash64("id"), F.lit(max(1, total))) < NUMBERS).select("toxic", "own", "other").collect()
     own = [np.asarray(r["own"], np.int64) for r in table]
     pairs = [(np.asarray(r["own"], np.int64), np.asarray(r["other"], np.int64)) for r in table if r["other"] is not None]
     w, bias = fit(own, np.array([r["toxic"] for r in table], float), pairs, len(names), penalty)
