@@ -226,3 +226,19 @@ def test_storage_resolves_local_and_object_store_uris():
     assert local_path("file:///tmp/z") == "/tmp/z" and local_path("file:/tmp/z") == "/tmp/z"
     assert qualified("/tmp/z") == "file:/tmp/z" and qualified("file:///tmp/z") == "file:/tmp/z"
     assert qualified("s3a://b/k") == "s3a://b/k"
+
+
+def test_a_log_of_many_small_files_takes_few_tasks(spark, scratch):
+    from lakehold.operators.classify import classify_files
+    from lakehold.operators.writers import write_run_log
+    from lakehold.sources.files import binary_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    os.makedirs(f"{scratch}/images")
+    for i in range(100 * cores):
+        with open(f"{scratch}/images/f{i}.jpg", "wb") as f:
+            f.write(b"made up")
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    log = spark.read.parquet(write_run_log(classify_files(binary_scan(spark, f"{scratch}/images"), lambda: len), f"{scratch}/logs", "20230301", "a"))
+    assert log.count() == 100 * cores and len(log.inputFiles()) <= cores + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
