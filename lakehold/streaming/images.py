@@ -40,6 +40,7 @@ from lakehold.operators.relocate import relocate
 from lakehold.operators.writers import run_log_path
 from lakehold.plans.images import today
 from lakehold.sources.files import binary_stream
+from lakehold.tuning import SMALL_FILES, session_settings
 
 DECISION_SCHEMA = "image_file string, predicted_class_index string, destination string, action string"
 # Per destination: its first claimant and how many files have claimed it.
@@ -132,18 +133,20 @@ def classify_and_route_stream(
             # The batch isn't committed, so the next run repeats it; moves that succeeded stay as they are.
             raise OSError(f"{failed.count()} files could not be moved, such as {first.source}: {first.error}")
 
-    stream = routed_decisions(binary_stream(spark, source_dir, max_files_per_trigger), make_predictor)
-    with BatchRows(spark, batch_rows):
-        query = (
-            stream.writeStream.foreachBatch(per_batch)
-            .option("checkpointLocation", checkpoint)
-            .outputMode("append")
-            .trigger(availableNow=True)
-            .start()
-        )
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"classification stream over {source_dir} did not finish in {timeout_s} s")
+    # A file stream lists and reads each batch with the settings that its session has at that time.
+    with session_settings(spark, SMALL_FILES):
+        stream = routed_decisions(binary_stream(spark, source_dir, max_files_per_trigger), make_predictor)
+        with BatchRows(spark, batch_rows):
+            query = (
+                stream.writeStream.foreachBatch(per_batch)
+                .option("checkpointLocation", checkpoint)
+                .outputMode("append")
+                .trigger(availableNow=True)
+                .start()
+            )
+        query.awaitTermination(timeout_s)
+        if query.isActive:
+            query.stop()
+            raise TimeoutError(f"classification stream over {source_dir} did not finish in {timeout_s} s")
     if query.exception() is not None:
         raise query.exception()

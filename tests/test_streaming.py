@@ -134,3 +134,19 @@ def test_incremental_ingest_in_bounded_batches(spark, scratch):
     assert batches == 3
     back = loads.read_loaded(spark, target, loads.TRANSACTIONS)
     assert collections.Counter((r.year, r.month) for r in back.collect()) == {(2022, 1): 1, (2022, 2): 5}
+
+
+def test_images_are_listed_by_few_tasks_while_the_stream_runs(spark, scratch, monkeypatch):
+    import os
+
+    from lakehold.streaming import images as stream_images
+    from lakehold.tuning import SMALL_FILES
+
+    os.makedirs(f"{scratch}/images")
+    with open(f"{scratch}/images/abc.jpg", "wb") as f:
+        f.write(b"made up")
+    current = lambda: {key: spark.conf.get(key, None) for key in SMALL_FILES}
+    before, during, move = current(), [], stream_images.relocate
+    monkeypatch.setattr(stream_images, "relocate", lambda plan: during.append(current()) or move(plan))
+    stream_images.classify_and_route_stream(spark, f"{scratch}/images", f"{scratch}/out", f"{scratch}/logs", f"{scratch}/state", lambda: len)
+    assert during == [SMALL_FILES] and current() == before and os.path.exists(f"{scratch}/out/abc/7/abc.jpg")
