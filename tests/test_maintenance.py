@@ -124,3 +124,13 @@ def test_compacting_keeps_every_row(spark, scratch):
     files = {(r["age"], r["row_cnt"], r["files_before"], r["files_after"]) for r in maintenance.compact(spark, table, CUSTOMERS).collect()}
     assert files == {(20, 9, 3, 1), (30, 6, 3, 1), (40, 3, 3, 1), (None, 3, 3, 1)}
     assert held(spark, table) == sorted([(r[0], r[6]) for r in ROWS] * 3, key=str)
+
+
+def test_filled_files_are_copied_as_they_are(spark, scratch):
+    from lakehold.operators.writers import write_filled
+
+    spark.range(20).selectExpr("id", "id div 10 as part").repartition(1).write.partitionBy("part").parquet(f"{scratch}/stored")
+    stored = spark.read.schema("id long, part long").parquet(f"{scratch}/stored")
+    write_filled(stored, f"{scratch}/copy", ["part"], max_rows_per_file=10)
+    assert len(glob.glob(f"{scratch}/copy/part=*/*.parquet")) == 2
+    assert sorted(r["id"] for r in spark.read.parquet(f"{scratch}/copy").collect()) == list(range(20))
