@@ -19,6 +19,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lakehold.operators.writers import COMPRESSION
+
 
 def incremental_ingest(
     spark: SparkSession,
@@ -66,6 +68,7 @@ def incremental_ingest(
     writer = (
         stream.writeStream.format("parquet")
         .option("path", target)
+        .option("compression", COMPRESSION)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
