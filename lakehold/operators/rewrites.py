@@ -47,18 +47,19 @@ def in_partitions(partitions: DataFrame) -> Column:
 
 
 def replace_partitions_safely(
-    spark: SparkSession, rows: DataFrame, partitions: DataFrame, target: str, schema: T.StructType
+    spark: SparkSession, rows: DataFrame, partitions: DataFrame, target: str, schema: T.StructType, *, rebalance: bool = True
 ) -> None:
     """Make ``rows`` the whole content of the listed partitions of ``target``.
 
     ``partitions`` holds the partition columns, in order, of every partition to replace; those without a
     row in ``rows`` end up empty. ``rows`` may be computed from the table itself. ``schema`` is that of
-    the whole table.
+    the whole table. Without ``rebalance`` the rows are written by the tasks that hold them, which suits
+    rows that come straight from the table's files.
     """
     finish_rewrites(spark, target, schema, partitions.columns)
     entry = f"{journal_of(target)}/{uuid.uuid4().hex}-{PARTITIONS}"
     names = [f.name for f in schema.fields]
-    write_partitioned(rows.select(*names), f"{entry}/rows", partitions.columns, mode="error")
+    write_partitioned(rows.select(*names), f"{entry}/rows", partitions.columns, mode="error", rebalance=rebalance)
     partitions.distinct().coalesce(1).write.parquet(f"{entry}/listed")
     _apply(spark, entry, target, schema, partitions.columns)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakehold.operators import rewrites
+from lakehold.operators.bloom import rows_of_keys, rows_without_keys
 from lakehold.operators.writers import DEFAULT_MAX_ROWS_PER_FILE
 from lakehold.plans.loads import CUSTOMERS, TRANSACTIONS, LoadSpec, load_table, read_loaded
 from lakehold.sources.readers import read_table_file
@@ -26,17 +27,19 @@ def erase_rows(spark: SparkSession, keys: DataFrame, target: str, spec: LoadSpec
     """Erase all rows of a loaded table whose key is in ``keys``, a one-column list without nulls.
 
     Returns one row for each partition: its columns, ``erased_cnt`` and the ``row_cnt`` left. Keys
-    compare exactly. Partitions without such a row are not rewritten.
+    compare exactly. Partitions without such a row are not rewritten, and rows that stay are not shuffled.
     """
     finish(spark, target, spec)
     key = keys.columns[0]
-    listed = keys.distinct().withColumn("erased", F.lit(True))
-    marked = read_loaded(spark, target, spec).join(listed, key, "left")
-    erased = F.count_if(F.coalesce("erased", F.lit(False)))
-    report = written(spark, marked.groupBy(*spec.partition_by).agg(erased.alias("erased_cnt"), (F.count(F.lit(1)) - erased).alias("row_cnt")), "erasure-report")
+    loaded = read_loaded(spark, target, spec)
+    # Every row counts once as loaded, and those to be erased once more.
+    listed = rows_of_keys(loaded, key, keys)
+    counted = loaded.select(*spec.partition_by, F.lit(False).alias("listed")).unionAll(listed.select(*spec.partition_by, F.lit(True)))
+    erased = F.count_if("listed")
+    report = written(spark, counted.groupBy(*spec.partition_by).agg(erased.alias("erased_cnt"), (F.count_if(~F.col("listed")) - erased).alias("row_cnt")), "erasure-report")
     touched = report.where("erased_cnt > 0").select(*spec.partition_by)
-    old = read_loaded(spark, target, spec).where(rewrites.in_partitions(touched))
-    rewrites.replace_partitions_safely(spark, old.join(keys, key, "left_anti"), touched, target, spec.output_schema)
+    old = loaded.where(rewrites.in_partitions(touched))
+    rewrites.replace_partitions_safely(spark, rows_without_keys(old, key, keys), touched, target, spec.output_schema, rebalance=False)
     return report
 
 

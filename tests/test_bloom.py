@@ -40,3 +40,14 @@ def test_rows_meet_the_filter_before_any_shuffle(spark, tables_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.index("Exchange hashpartitioning(customer_id") < plan.index("BroadcastHashJoin") < plan.index("paymentnumber", plan.index("FileScan"))
+
+
+def test_rows_without_listed_keys_equal_an_anti_join(spark, monkeypatch):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("b", 2), (None, 3), ("", 4)], "k string, key_hash int")
+    keys = lambda *ks: spark.createDataFrame([(k,) for k in ks], "other string")
+    kept = lambda *ks: sorted((tuple(r) for r in bloom.rows_without_keys(rows, "k", keys(*ks)).collect()), key=str)
+    expected = [("", 4), ("b", 2), ("b", 2), (None, 3)]
+    assert kept("a", "a", "z") == expected
+    assert len(kept()) == 6
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 1)  # a full filter can't tell most keys
+    assert kept("a", *[str(i) for i in range(500)]) == expected

@@ -8,6 +8,7 @@ import pytest
 from lakehold.operators import rewrites
 from lakehold.plans import loads, maintenance
 from lakehold.plans.loads import CUSTOMERS, LoadSpec, ingest, read_loaded
+from tests.helpers import plan_text
 
 
 def customer(key, age, status="ACTIVE"):
@@ -134,3 +135,13 @@ def test_filled_files_are_copied_as_they_are(spark, scratch):
     write_filled(stored, f"{scratch}/copy", ["part"], max_rows_per_file=10)
     assert len(glob.glob(f"{scratch}/copy/part=*/*.parquet")) == 2
     assert sorted(r["id"] for r in spark.read.parquet(f"{scratch}/copy").collect()) == list(range(20))
+
+
+def test_rows_that_stay_are_not_shuffled_when_others_are_erased(spark, scratch, monkeypatch):
+    table = loaded(spark, ROWS, f"{scratch}/customers")
+    plans, write = [], rewrites.write_partitioned
+    monkeypatch.setattr(rewrites, "write_partitioned", lambda rows, *a, **k: plans.append((plan_text(rows), k["rebalance"])) or write(rows, *a, **k))
+    maintenance.erase_rows(spark, spark.createDataFrame([("a",)], "customer_id string"), table, CUSTOMERS)
+    (plan, rebalance), = plans
+    first_branch = plan[plan.index("Union"):].split("FileScan")[0]
+    assert not rebalance and "LeftAnti" in first_branch and "Exchange hashpartitioning(customer_id" not in first_branch
