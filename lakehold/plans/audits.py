@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lakehold.functions.report import report_message, report_message_parts
 from lakehold.operators import counts
+from lakehold.operators.bloom import possibly_listed
 from lakehold.operators.writers import csv_roundtrip
 from lakehold.plans.loads import (
     ARTICLES,
@@ -160,8 +161,11 @@ def audit_drop(spark: SparkSession, drop: DataFrame, spec: LoadSpec, target: str
     loaded = read_loaded(spark, target, spec)
     after = loaded.count()
     # Both sides are counted for each key before they meet, so a frequent key is one row of each task.
-    keys = [F.col(k) for k in spec.key]
-    tagged = loaded.select(*keys, F.lit(1).alias("t"), F.lit(0).alias("d")).unionByName(drop.select(*keys, F.lit(0).alias("t"), F.lit(1).alias("d")))
+    # Most keys of the table that this drop doesn't bring are sorted out before the shuffle. The filter is
+    # small, since it is sent anew for every drop.
+    keys, key_hash = [F.col(k) for k in spec.key], F.xxhash64(*spec.key).alias("key_hash")
+    known = possibly_listed(loaded.select(*keys, key_hash), "key_hash", drop.select(key_hash), keys_per_block=16)
+    tagged = known.select(*keys, F.lit(1).alias("t"), F.lit(0).alias("d")).unionByName(drop.select(*keys, F.lit(0).alias("t"), F.lit(1).alias("d")))
     per_key = tagged.groupBy(*spec.key).agg(F.sum("t").alias("t"), F.sum("d").alias("d"))
     checked = per_key.agg(F.coalesce(F.sum("d"), F.lit(0)).cast("long").alias("source_cnt"), F.count_if((F.col("d") > 0) & (F.col("t") > 1)).alias("duplicate_key_cnt"))
     loaded_cnt = F.lit(after - before).cast("long")

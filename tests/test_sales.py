@@ -90,6 +90,14 @@ def test_each_drop_is_audited_on_its_own_rows(spark, scratch):
     assert run() == (0, 0, 6, True, 0, True)
 
 
+def test_keys_of_earlier_drops_meet_a_filter_before_the_shuffle(spark, scratch):
+    drop = lambda *numbers: spark.createDataFrame([sale(n) for n in numbers], TRANSACTIONS.schema)
+    audits.audit_drop(spark, drop(*range(100)), TRANSACTIONS, f"{scratch}/table")
+    verdict = audits.audit_drop(spark, drop(99, 100), TRANSACTIONS, f"{scratch}/table")
+    assert verdict.first()["duplicate_key_cnt"] == 1
+    assert "bloom_bits" in plan_text(verdict)
+
+
 def test_damaged_records_are_kept_whole(spark, scratch):
     # Deliberately damaged records: a field missing, a field too many, a price that is no number.
     good = ['1,2022-05-03,c,0100,1.5,1,2022-05-04T00:00:00Z', '2,N/A,"a, ""b""",,,,2022-05-04T00:00:00Z']
